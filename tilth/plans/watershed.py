@@ -108,13 +108,13 @@ def cover_share_consistency(rows: DataFrame) -> DataFrame:
     return sort_rows(out, "ID_HUC8", "Year", "Crop")
 
 
-def watershed_cover_totals(cover: DataFrame) -> DataFrame:
+def watershed_cover_totals(cover: DataFrame, ordered: bool = True) -> DataFrame:
     """Observed cover-crop acres per watershed and year, over all crops.
 
     ``cover`` is the output of :func:`watershed_cover_crop`.
     """
     out = cover.groupBy("ID_HUC8", "Year").agg(strict_sum("Cover_Crop_Acres").alias("Cover_Crop_HUC8_Observed"))
-    return sort_rows(out, "ID_HUC8", "Year")
+    return sort_rows(out, "ID_HUC8", "Year") if ordered else out
 
 
 def cover_share_percentiles(cover: DataFrame, accuracy: int = 10_000) -> DataFrame:
