@@ -22,6 +22,8 @@ sort is one range shuffle over the small aggregated result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +55,14 @@ DETAIL_TABLE = "watershed_tillage_detail"
 # ---------------------------------------------------------------- cover crop
 
 
-def cover_crop_rows(rows: DataFrame) -> DataFrame:
-    """Cleaned cover-crop rows: kept only where the cover is ``Cover Crop``."""
+def cover_crop_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleaned cover-crop rows: kept only where the cover is ``Cover Crop``.
+
+    ``keep`` names input columns carried through unchanged (such as the file).
+    """
     cover = clean_text("winter_cover")
     return rows.where(F.col("winter_cover").contains(COVER_CROP) & (cover == COVER_CROP)).select(
+        *keep,
         F.col("huc8"),
         merge_crop(clean_text("crop")).alias("crop"),
         F.col("year"),
@@ -79,9 +85,8 @@ def cover_crop_groups(rows: DataFrame) -> DataFrame:
     )
 
 
-def watershed_cover_crop(rows: DataFrame, ordered: bool = True) -> DataFrame:
-    """Cover-crop acres and share of cropland per watershed, year and crop."""
-    g = cover_crop_groups(rows)
+def cover_crop_output(g: DataFrame, ordered: bool = True) -> DataFrame:
+    """Report columns of cover-crop groups (``huc8, crop, year, area, total``)."""
     out = g.select(
         F.col("huc8").alias("ID_HUC8"),
         F.col("year").alias("Year"),
@@ -93,6 +98,11 @@ def watershed_cover_crop(rows: DataFrame, ordered: bool = True) -> DataFrame:
     return sort_rows(out, "ID_HUC8", "Year", "Crop") if ordered else out
 
 
+def watershed_cover_crop(rows: DataFrame, ordered: bool = True) -> DataFrame:
+    """Cover-crop acres and share of cropland per watershed, year and crop."""
+    return cover_crop_output(cover_crop_groups(rows), ordered)
+
+
 def cover_share_consistency(rows: DataFrame) -> DataFrame:
     """Reported share beside the share computed from acres, per cover-crop group."""
     g = cover_crop_groups(rows)
@@ -148,9 +158,10 @@ def huc_region_cover_rollup(rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ tillage
 
 
-def tillage_rows(rows: DataFrame) -> DataFrame:
+def tillage_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned tillage rows: trimmed labels, merged crops, parsed measures."""
     return rows.select(
+        *keep,
         F.col("huc8"),
         merge_crop(clean_text("crop")).alias("crop"),
         clean_text("tillage_method").alias("label"),
