@@ -27,18 +27,13 @@ def _relative(path_col, folder: str):
     return F.substring(path_col, F.instr(path_col, marker) + F.lit(len(marker)), 1 << 30)
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder`` with its relative name and line number."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
+def number_lines(raw: DataFrame, folder: str) -> DataFrame:
+    """Lines with their relative file name and line number.
+
+    ``raw`` has ``path, block, line`` straight from a text scan (rows of a
+    split in file order, no shuffle before this call).
+    """
+    raw = raw.withColumn("row_id", F.monotonically_increasing_id())
     splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
@@ -49,3 +44,17 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("line"),
     )
 
+
+def text_columns() -> list:
+    """Columns of a text scan that :func:`number_lines` needs."""
+    return [
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    ]
+
+
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under ``folder`` with its relative name and line number."""
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder).select(*text_columns())
+    return number_lines(raw, folder)
