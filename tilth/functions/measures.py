@@ -30,8 +30,8 @@ def parse_number(text: Column | str) -> Column:
     Commas inside the number are thousands separators.  ``'NA'``, ``'n/a'``,
     ``'-'``, empty text and null all give null.
     """
-    found = F.regexp_extract(_col(text).cast("string"), NUMBER_PATTERN, 0)
-    return F.when(found != "", F.regexp_replace(found, ",", "").try_cast("double"))
+    found = F.nullif(F.regexp_extract(_col(text).cast("string"), NUMBER_PATTERN, 0), F.lit(""))
+    return F.regexp_replace(found, ",", "").try_cast("double")
 
 
 def is_missing_text(text: Column | str) -> Column:
