@@ -14,6 +14,8 @@ is removed by the reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,3 +60,23 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder`` with its relative name and line number."""
     raw = spark.read.option("recursiveFileLookup", "true").text(folder).select(*text_columns())
     return number_lines(raw, folder)
+
+
+def read_csv_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """A CSV file (or folder) with a header, every column bound by position to ``names``.
+
+    All values are read as text (no type guessing), trimmed, and empty or
+    ``NA`` fields become null; the header's own names are ignored.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("inferSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
+        .csv(path)
+    )
+    if len(raw.columns) != len(names):
+        raise ValueError(f"{path}: {len(raw.columns)} columns, expected {len(names)}")
+    cleaned = [F.trim(F.col(f"`{c}`")) for c in raw.columns]
+    return raw.select(*[F.when((v != "") & (v != "NA"), v).alias(n) for v, n in zip(cleaned, names)])
