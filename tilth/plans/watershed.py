@@ -237,6 +237,26 @@ def watershed_tillage(rows: DataFrame, ordered: bool = True) -> DataFrame:
     return tillage_output(classes_from_base(tillage_base(rows)), ordered)
 
 
+def tillage_share_consistency(rows: DataFrame) -> DataFrame:
+    """Reported against computed tillage share per base group (source labels).
+
+    The tillage twin of :func:`cover_share_consistency`: the exports' summed
+    reported share beside area / mean cropland * 100, and their difference.
+    """
+    base = tillage_base(rows)
+    est = percent_of("area", "total")
+    out = base.select(
+        F.col("huc8").alias("ID_HUC8"),
+        F.col("year").alias("Year"),
+        F.col("label").alias("Tillage_Method"),
+        F.col("crop").alias("Crop"),
+        F.col("pct").alias("Reported_Percent"),
+        est.alias("Estimated_Percent"),
+        (F.col("pct") - est).alias("Difference"),
+    )
+    return sort_rows(out, "ID_HUC8", "Year", "Tillage_Method", "Crop")
+
+
 def high_residue_from_base(base: DataFrame) -> DataFrame:
     g = (
         base.where(F.col("crop").isin(*MODEL_CROPS))
@@ -360,6 +380,10 @@ def watershed_cover_totals_query(spark: SparkSession, tables_dir: str) -> DataFr
     return watershed_cover_totals(watershed_cover_crop(_cover(spark, tables_dir), ordered=False))
 
 
+def tillage_share_consistency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tillage_share_consistency(_tillage(spark, tables_dir))
+
+
 def cover_share_percentiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cover_share_percentiles(watershed_cover_crop(_cover(spark, tables_dir), ordered=False))
 
