@@ -96,7 +96,7 @@ def merge_files(spark: SparkSession, rows: DataFrame, store: str, practice: str,
         table = cover_groups_from_partials(stored, buckets)
     else:
         table = tillage_groups_from_partials(stored, buckets)
-    replace_buckets(materialize(table), table_path)
+    replace_buckets(table, table_path)
     return ids
 
 

@@ -51,10 +51,16 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_buckets(df: DataFrame, path: str) -> None:
-    """Replace exactly the buckets present in ``df`` at ``path``."""
+def replace_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> None:
+    """Replace exactly the buckets present in ``df`` at ``path``.
+
+    Rows are first partitioned by bucket, so a bucket is written as few files
+    rather than one file per task; ``spread`` adds columns to that
+    partitioning for tables whose buckets are not bounded per watershed.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(BUCKET, *spread)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -70,11 +76,11 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: Sequ
     if not ids:
         return ids
     old = read_buckets(spark, path, ids)
-    merged = updates
-    if old is not None:
-        kept = null_safe_semi(old, updates, anti=True, on=[*keys])
-        merged = kept.unionByName(updates)
-    replace_buckets(checkpoint_frame(merged), path)
+    if old is None:
+        replace_buckets(updates, path)
+        return ids
+    kept = null_safe_semi(old, updates, anti=True, on=[*keys])
+    replace_buckets(checkpoint_frame(kept.unionByName(updates)), path)
     return ids
 
 
@@ -89,11 +95,11 @@ def replace_deliveries(spark: SparkSession, partials: DataFrame, path: str, deli
     if not ids:
         return ids
     old = read_buckets(spark, path, ids)
-    merged = partials
-    if old is not None:
-        kept = old.join(deliveries.select(delivery).distinct(), delivery, "left_anti")
-        merged = kept.unionByName(partials)
-    replace_buckets(checkpoint_frame(merged), path)
+    if old is None:
+        replace_buckets(partials, path, spread=[delivery])
+        return ids
+    kept = old.join(deliveries.select(delivery).distinct(), delivery, "left_anti")
+    replace_buckets(checkpoint_frame(kept.unionByName(partials)), path, spread=[delivery])
     return ids
 
 
