@@ -41,6 +41,7 @@ def test_collapse_strict(spark):
 def test_read_csv_by_position(spark):
     folder = tempfile.mkdtemp(prefix="tilth-csv-")
     path = os.path.join(folder, "summary.csv")
+    # A made-up state summary file.
     with open(path, "w") as f:
         f.write('Yr,Kind,Share\n2012,Cover Crop,2.5%\n2014, "No Cover" ,NA\n')
     got = read_csv_by_position(spark, path, ["Year", "Winter_Cover", "Cover_Crop_Percent"]).collect()
@@ -52,6 +53,7 @@ def test_state_summary_from_csv_feeds_state_acres(spark):
 
     folder = tempfile.mkdtemp(prefix="tilth-csv-")
     path = os.path.join(folder, "CoverCrop_Map_Summary.csv")
+    # A made-up state summary file.
     with open(path, "w") as f:
         f.write("Yr,Kind,Share\n2012,Cover Crop,2.5%\n2012,No Cover,97.5%\n2014,Cover Crop,4.0%\n")
     summary = read_state_summary_csv(spark, path, "IA", "cover")
