@@ -54,12 +54,13 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
 def replace_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> None:
     """Replace exactly the buckets present in ``df`` at ``path``.
 
-    Rows are first partitioned by bucket, so a bucket is written as few files
-    rather than one file per task; ``spread`` adds columns to that
-    partitioning for tables whose buckets are not bounded per watershed.
+    Rows are first range-partitioned by bucket, so each task writes one or two
+    buckets instead of one file per bucket.  ``spread`` adds columns to the
+    range key for tables whose buckets are not bounded per watershed, so a
+    hot bucket is split across several tasks.
     """
     (
-        df.repartition(BUCKET, *spread)
+        df.repartitionByRange(BUCKET, *spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -84,14 +85,22 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: Sequ
     return ids
 
 
-def replace_deliveries(spark: SparkSession, partials: DataFrame, path: str, delivery: str, deliveries: DataFrame) -> list[int]:
+def replace_deliveries(
+    spark: SparkSession,
+    partials: DataFrame,
+    path: str,
+    delivery: str,
+    deliveries: DataFrame,
+    ids: list[int] | None = None,
+) -> list[int]:
     """Replace all stored rows of the given deliveries (files) with ``partials``.
 
     ``deliveries`` has one column ``delivery`` naming the files merged now;
     their old rows are dropped from the touched buckets, so repeating a merge
-    is harmless.  Returns the touched buckets.
+    is harmless.  ``ids`` are the touched buckets when the caller knows them
+    (else they are computed from ``partials``).  Returns the touched buckets.
     """
-    ids = touched_buckets(partials)
+    ids = touched_buckets(partials) if ids is None else ids
     if not ids:
         return ids
     old = read_buckets(spark, path, ids)
