@@ -31,7 +31,7 @@ def parse_number(text: Column | str) -> Column:
     ``'-'``, empty text and null all give null.
     """
     found = F.nullif(F.regexp_extract(_col(text).cast("string"), NUMBER_PATTERN, 0), F.lit(""))
-    return F.regexp_replace(found, ",", "").try_cast("double")
+    return F.replace(found, F.lit(","), F.lit("")).try_cast("double")
 
 
 def is_missing_text(text: Column | str) -> Column:
