@@ -86,11 +86,12 @@ def merge_files(spark: SparkSession, rows: DataFrame, store: str, practice: str,
         clean, keys = cover_crop_rows(rows, keep=[FILE]), COVER_KEYS
     else:
         clean, keys = tillage_rows(rows, keep=[FILE]), BASE_KEYS
-    # Touched buckets come from a light scan of the watershed codes; the
-    # partials themselves are computed once, inside the store write.
-    ids = sorted(r[0] for r in clean.select(bucket_of("huc8", buckets).alias(BUCKET)).distinct().collect())
+    # Partials are aggregated per file and key, so they are small next to the
+    # rows; they are computed once into the shared folder, and the touched
+    # buckets and the store write read them from there.
     partials = clean.groupBy(FILE, *keys).agg(*partial_aggs()).withColumn(BUCKET, bucket_of("huc8", buckets))
-    replace_deliveries(spark, partials, partials_path, FILE, files, ids)
+    partials = materialize(partials)
+    ids = replace_deliveries(spark, partials, partials_path, FILE, files)
     if not ids:
         return ids
     stored = read_buckets(spark, partials_path, ids)

@@ -68,6 +68,11 @@ def replace_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> Non
     )
 
 
+def append_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> None:
+    """Add the rows of ``df`` to their buckets at ``path``, leaving stored rows as they are."""
+    df.repartitionByRange(BUCKET, *spread).write.mode("append").partitionBy(BUCKET).parquet(path)
+
+
 def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str]) -> list[int]:
     """Insert or replace ``updates`` rows by ``keys`` (null-safe) in the stored table.
 
@@ -95,19 +100,24 @@ def replace_deliveries(
 ) -> list[int]:
     """Replace all stored rows of the given deliveries (files) with ``partials``.
 
-    ``deliveries`` has one column ``delivery`` naming the files merged now;
-    their old rows are dropped from the touched buckets, so repeating a merge
-    is harmless.  ``ids`` are the touched buckets when the caller knows them
-    (else they are computed from ``partials``).  Returns the touched buckets.
+    ``deliveries`` has one column ``delivery`` naming the files merged now.
+    When none of them is stored yet (the usual case) the partials are
+    appended, so a merge costs the size of the new files, not of the touched
+    buckets.  When some were stored before (a merge repeated after a stop),
+    their old rows are dropped from the touched buckets and the buckets are
+    rewritten, so repeating a merge is harmless.  ``ids`` are the touched
+    buckets when the caller knows them (else they are computed from
+    ``partials``).  Returns the touched buckets.
     """
     ids = touched_buckets(partials) if ids is None else ids
     if not ids:
         return ids
     old = read_buckets(spark, path, ids)
-    if old is None:
-        replace_buckets(partials, path, spread=[delivery])
+    names = deliveries.select(delivery).distinct()
+    if old is None or not old.select(delivery).join(names, delivery, "left_semi").limit(1).count():
+        append_buckets(partials, path, spread=[delivery])
         return ids
-    kept = old.join(deliveries.select(delivery).distinct(), delivery, "left_anti")
+    kept = old.join(names, delivery, "left_anti")
     replace_buckets(checkpoint_frame(kept.unionByName(partials)), path, spread=[delivery])
     return ids
 
