@@ -43,3 +43,19 @@ def test_repeated_and_interrupted_runs(spark):
     upsert.upsert_new_files(spark, rows, store, "tillage")
     got = upsert.upsert_new_files(spark, rows, store, "tillage")
     assert_rows_equal(got.collect(), watershed.watershed_tillage(rows).collect())
+
+
+def test_compaction_keeps_the_table(spark):
+    rows = read_table(spark, data_dir("odd"), "cover_export_rows")
+    store = tempfile.mkdtemp(prefix="tilth-upsert-")
+    for files in _runs(rows, 3, seed=11):
+        upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(files)), store, "cover")
+    partials = f"{store}/partials"
+    before = sorted(spark.read.parquet(partials).collect(), key=repr)
+    files_before = len(spark.read.parquet(partials).inputFiles())
+    upsert.compact_store(spark, store)
+    assert sorted(spark.read.parquet(partials).collect(), key=repr) == before
+    assert len(spark.read.parquet(partials).inputFiles()) <= files_before
+    # Runs after compaction go on from the compacted store.
+    got = upsert.upsert_new_files(spark, rows, store, "cover")
+    assert_rows_equal(got.collect(), watershed.watershed_cover_crop(rows).collect())

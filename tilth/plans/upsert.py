@@ -10,7 +10,9 @@ result after all files equals the batch job over the whole table, in any
 order and split of runs.
 
 Store layout under one folder: ``partials/`` and ``table/`` (bucketed by
-watershed), ``merged_files/`` (the file log).
+watershed), ``merged_files/`` (the file log).  Partials of new files are
+appended, so each run adds files to its buckets; :func:`compact_store`
+rewrites them as few files per bucket between runs.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from tilth.streaming.store import (
     BUCKET,
     DEFAULT_BUCKETS,
     bucket_of,
+    compact_buckets,
     new_run_folder,
     read_buckets,
     replace_buckets,
@@ -115,6 +118,13 @@ def read_table_of(spark: SparkSession, store: str, practice: str) -> DataFrame:
     return sort_rows(df, "ID_HUC8", "Year", level_rank("Tillage_Method"), "Crop")
 
 
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Compact the stored partials, table and file log into few files per bucket."""
+    partials_path, table_path, _ = _paths(store)
+    compact_buckets(spark, partials_path)
+    compact_buckets(spark, table_path)
+
+
 def upsert_new_files(spark: SparkSession, rows: DataFrame, store: str, practice: str) -> DataFrame:
     """One run: merge the files of ``rows`` not merged yet, then log them.
 

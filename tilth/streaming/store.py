@@ -122,6 +122,22 @@ def replace_deliveries(
     return ids
 
 
+def compact_buckets(spark: SparkSession, path: str) -> int:
+    """Rewrite the stored table at ``path`` as few files per bucket; returns the row count.
+
+    Appended merges add small files to their buckets; compaction rewrites
+    every bucket from its own rows (no row changes), staged through the
+    shared folder so the old files stay readable until the new ones commit.
+    Run it between merges, not while one is writing.
+    """
+    stored = read_buckets(spark, path)
+    if stored is None:
+        return 0
+    rows = checkpoint_frame(stored)
+    replace_buckets(rows, path)
+    return rows.count()
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a named incremental job, under the shared folder."""
     return f"{shared_dir(spark)}/runs/{name}/{uuid.uuid4().hex}"
