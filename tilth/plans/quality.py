@@ -17,7 +17,13 @@ from tilth.functions.labels import clean_text, tillage_class
 from tilth.functions.measures import parse_number
 from tilth.operators.ordering import sort_rows
 from tilth.session import output_dir
-from tilth.sources.tables import COST_SHARE_LEDGER, COVER_EXPORT_ROWS, TILLAGE_EXPORT_ROWS, read_table
+from tilth.sources.tables import (
+    COST_SHARE_LEDGER,
+    COVER_EXPORT_ROWS,
+    DISTRICT_TILLAGE_ROWS,
+    TILLAGE_EXPORT_ROWS,
+    read_table,
+)
 
 MEASURE_COLUMNS = ("area_acres", "lod_map_acres", "pct_of_row_crop_acres")
 
@@ -62,6 +68,19 @@ def tillage_label_classes(rows: DataFrame) -> DataFrame:
     return sort_rows(out, "Label")
 
 
+def district_label_classes(rows: DataFrame) -> DataFrame:
+    """Per state, each distinct trimmed district tillage label, its residue class and row count.
+
+    The district rollups keep the source labels; this report shows which
+    three-class column each label would feed and which labels feed none.
+    """
+    out = rows.groupBy(F.col("state").alias("State"), clean_text("tillage_method").alias("Label")).agg(
+        F.count(F.lit(1)).alias("Rows")
+    )
+    out = out.select("State", "Label", tillage_class("Label").alias("Class"), "Rows")
+    return sort_rows(out, "State", "Label")
+
+
 def _copies(rows: DataFrame, source: str) -> DataFrame:
     g = rows.groupBy("export_file", "line_no").agg(F.count(F.lit(1)).alias("Copies")).where(F.col("Copies") > 1)
     return g.select(
@@ -117,6 +136,10 @@ def tillage_label_classes_query(spark: SparkSession, tables_dir: str) -> DataFra
     return tillage_label_classes(read_table(spark, tables_dir, TILLAGE_EXPORT_ROWS))
 
 
+def district_label_classes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return district_label_classes(read_table(spark, tables_dir, DISTRICT_TILLAGE_ROWS))
+
+
 def repeated_export_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_export_rows(
         read_table(spark, tables_dir, COVER_EXPORT_ROWS), read_table(spark, tables_dir, TILLAGE_EXPORT_ROWS)
