@@ -121,7 +121,7 @@ def read_table_of(spark: SparkSession, store: str, practice: str) -> DataFrame:
 def compact_store(spark: SparkSession, store: str) -> None:
     """Compact the stored partials, table and file log into few files per bucket."""
     partials_path, table_path, _ = _paths(store)
-    compact_buckets(spark, partials_path)
+    compact_buckets(spark, partials_path, spread=[FILE])
     compact_buckets(spark, table_path)
 
 

@@ -51,16 +51,21 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _by_bucket(df: DataFrame, spread: Sequence[str]) -> DataFrame:
+    return df.repartitionByRange(BUCKET, *spread) if spread else df.repartition(BUCKET)
+
+
 def replace_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> None:
     """Replace exactly the buckets present in ``df`` at ``path``.
 
-    Rows are first range-partitioned by bucket, so each task writes one or two
-    buckets instead of one file per bucket.  ``spread`` adds columns to the
-    range key for tables whose buckets are not bounded per watershed, so a
-    hot bucket is split across several tasks.
+    Tables with one row per key (bounded per bucket) are hash-partitioned by
+    bucket: each bucket is written whole by one task, as one file, with no
+    sampling pass.  Tables whose buckets grow with deliveries name ``spread``
+    columns and are range-partitioned on bucket and those columns, so each
+    task writes one or two buckets and a large bucket is split across tasks.
     """
     (
-        df.repartitionByRange(BUCKET, *spread)
+        _by_bucket(df, spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -70,7 +75,7 @@ def replace_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> Non
 
 def append_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> None:
     """Add the rows of ``df`` to their buckets at ``path``, leaving stored rows as they are."""
-    df.repartitionByRange(BUCKET, *spread).write.mode("append").partitionBy(BUCKET).parquet(path)
+    _by_bucket(df, spread).write.mode("append").partitionBy(BUCKET).parquet(path)
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str]) -> list[int]:
@@ -122,19 +127,20 @@ def replace_deliveries(
     return ids
 
 
-def compact_buckets(spark: SparkSession, path: str) -> int:
+def compact_buckets(spark: SparkSession, path: str, spread: Sequence[str] = ()) -> int:
     """Rewrite the stored table at ``path`` as few files per bucket; returns the row count.
 
     Appended merges add small files to their buckets; compaction rewrites
     every bucket from its own rows (no row changes), staged through the
     shared folder so the old files stay readable until the new ones commit.
-    Run it between merges, not while one is writing.
+    Run it between merges, not while one is writing.  ``spread`` is as for
+    :func:`replace_buckets`.
     """
     stored = read_buckets(spark, path)
     if stored is None:
         return 0
     rows = checkpoint_frame(stored)
-    replace_buckets(rows, path)
+    replace_buckets(rows, path, spread)
     return rows.count()
 
 
