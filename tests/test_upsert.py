@@ -59,3 +59,21 @@ def test_compaction_keeps_the_table(spark):
     # Runs after compaction go on from the compacted store.
     got = upsert.upsert_new_files(spark, rows, store, "cover")
     assert_rows_equal(got.collect(), watershed.watershed_cover_crop(rows).collect())
+
+
+def test_store_keeps_its_bucket_count(spark):
+    rows = read_table(spark, data_dir("sf0.01"), "cover_export_rows")
+    store = tempfile.mkdtemp(prefix="tilth-upsert-")
+    first, second = _runs(rows, 2, seed=5)
+    try:
+        spark.conf.set("spark.tilth.buckets", "4")
+        upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(first)), store, "cover")
+        # A later change of the setting does not change the store's layout.
+        spark.conf.set("spark.tilth.buckets", "8")
+        got = upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(second)), store, "cover")
+    finally:
+        spark.conf.unset("spark.tilth.buckets")
+    assert upsert.bucket_count(spark, store) == 4
+    buckets = {r[0] for r in spark.read.parquet(f"{store}/partials").select("bucket").distinct().collect()}
+    assert buckets <= {0, 1, 2, 3}
+    assert_rows_equal(got.collect(), watershed.watershed_cover_crop(rows).collect())

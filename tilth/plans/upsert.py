@@ -40,6 +40,7 @@ from tilth.streaming.store import (
     read_buckets,
     replace_buckets,
     replace_deliveries,
+    store_buckets,
 )
 
 FILE = "export_file"
@@ -73,18 +74,25 @@ def tillage_groups_from_partials(partials: DataFrame, buckets: int) -> DataFrame
     return out.withColumn(BUCKET, bucket_of("ID_HUC8", buckets))
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Number of watershed buckets (``spark.tilth.buckets``, default 64)."""
-    return int(spark.conf.get("spark.tilth.buckets", str(DEFAULT_BUCKETS)))
+def bucket_count(spark: SparkSession, store: str) -> int:
+    """Number of watershed buckets of ``store``.
+
+    Taken from ``spark.tilth.buckets`` (default 64) when the store is new,
+    and from the store's own record afterwards.
+    """
+    return store_buckets(spark, store, int(spark.conf.get("spark.tilth.buckets", str(DEFAULT_BUCKETS))))
 
 
-def merge_files(spark: SparkSession, rows: DataFrame, store: str, practice: str, files: DataFrame) -> list[int]:
+def merge_files(
+    spark: SparkSession, rows: DataFrame, store: str, practice: str, files: DataFrame, buckets: int | None = None
+) -> list[int]:
     """Merge ``rows`` of the export ``files`` into the store; returns touched buckets.
 
     ``rows`` has the export-row columns; ``files`` one column ``export_file``.
+    ``buckets`` is the store's bucket count when the caller has it.
     """
     partials_path, table_path, _ = _paths(store)
-    buckets = bucket_count(spark)
+    buckets = buckets or bucket_count(spark, store)
     if practice == "cover":
         clean, keys = cover_crop_rows(rows, keep=[FILE]), COVER_KEYS
     else:

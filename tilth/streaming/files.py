@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilth.plans.upsert import merge_files
+from tilth.plans.upsert import bucket_count, merge_files
 from tilth.sources.csv_folder import number_lines, text_columns
 from tilth.sources.exports import PRACTICE_MARKS, as_export_rows, ingest_exports
 from tilth.sources.sinks import materialize
@@ -37,11 +37,13 @@ def export_files_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.text(f"{folder.rstrip('/')}/*{PRACTICE_MARKS[practice]}*").select(*text_columns())
 
+    buckets = bucket_count(spark, store)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(number_lines(batch, folder))
         rows = as_export_rows(ingest_exports(lines, practice)).withColumnRenamed("file_name", "export_file")
         files = lines.select(F.col("file_name").alias("export_file")).distinct()
-        merge_files(spark, rows, store, practice, files)
+        merge_files(spark, rows, store, practice, files, buckets)
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -53,7 +53,7 @@ def _start(agg: DataFrame, sink, checkpoint: str, available_now: bool) -> Stream
 def cover_crop_stream(rows: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the watershed cover-crop table at ``store/table`` current from a row stream."""
     spark = rows.sparkSession
-    buckets = bucket_count(spark)
+    buckets = bucket_count(spark, store)
     keys = ["huc8", "crop", "year"]
     agg = cover_crop_rows(rows).groupBy(*keys).agg(*partial_aggs())
 
@@ -74,7 +74,7 @@ def tillage_stream(rows: DataFrame, store: str, checkpoint: str, available_now:
     stays a mean of base-group means.
     """
     spark = rows.sparkSession
-    buckets = bucket_count(spark)
+    buckets = bucket_count(spark, store)
     keys = ["huc8", "crop", "label", "year"]
     agg = tillage_rows(rows).groupBy(*keys).agg(*partial_aggs())
 
@@ -94,7 +94,7 @@ def tillage_stream(rows: DataFrame, store: str, checkpoint: str, available_now:
 def cost_share_stream(ledger: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep cost-shared cover-crop totals per watershed and year current."""
     spark = ledger.sparkSession
-    buckets = bucket_count(spark)
+    buckets = bucket_count(spark, store)
     kept = ledger.where(F.col("practice_name").contains(COVER_CROP)).select(
         huc8_of_huc12("huc12_code").alias("ID_HUC8"),
         F.col("applied_year").alias("Year"),

@@ -144,6 +144,21 @@ def compact_buckets(spark: SparkSession, path: str, spread: Sequence[str] = ())
     return rows.count()
 
 
+def store_buckets(spark: SparkSession, store: str, buckets: int) -> int:
+    """Bucket count of the store at ``store``.
+
+    The count is recorded in ``store/settings`` when the store is first used
+    (``buckets``) and read back on every later use, so a changed setting can
+    never mix two bucket layouts in one store.
+    """
+    path = f"{store}/settings"
+    try:
+        return int(spark.read.parquet(path).first()["buckets"])
+    except AnalysisException:
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(path)
+        return buckets
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a named incremental job, under the shared folder."""
     return f"{shared_dir(spark)}/runs/{name}/{uuid.uuid4().hex}"
