@@ -16,6 +16,7 @@ _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np
 _LOWER_BYTES = _BYTES.copy()
 _LOWER_BYTES[65:91] = _BYTES[97:123]
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_IS_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 class _Powers:
@@ -74,18 +75,18 @@ def word_ranges(words: np.ndarray) -> Ranges:
     return Ranges(words, _WORD_POWERS)
 
 
-def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words of a text: runs without ASCII white space."""
+def word_bounds(data: np.ndarray, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a text: runs without ASCII white space (nor ASCII signs)."""
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~(_IS_SIGN if signs else _IS_SPACE)[data]
     edges = np.flatnonzero(np.diff(inside))
     return edges[::2], edges[1::2]
 
 
-def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
-    """One 64-bit hash per word, of the lower-cased word (A-Z only) if asked."""
+def word_hashes(text: bytes, lower: bool = False, signs: bool = False) -> np.ndarray:
+    """One 64-bit hash per word; ``lower`` ignores the case of A-Z, ``signs`` ends words at ASCII signs."""
     data = np.frombuffer(text, np.uint8)
-    starts, ends = word_bounds(data)
+    starts, ends = word_bounds(data, signs)
     return byte_ranges(data, lower)(starts, ends) if len(starts) else np.zeros(0, np.uint64)
 
 

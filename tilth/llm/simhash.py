@@ -89,6 +89,19 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", te
     return rows.join(of_print, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_per_group(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document with the smallest id of each group, with all its columns.
+
+    Of several rows with that id one stays.  Rows without an id cannot be named as
+    copies and stay.
+    """
+    groups = settle(simhash_groups(docs, shingle, id_col, text_col).where(F.col("doc_id").isNotNull()))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(id_col)).count().where("count > 1").select(id_col)
+    once = docs.join(copies.union(repeated), id_col, "left_anti").select(docs.columns)
+    return once.union(docs.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col]))
+
+
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     return simhash_groups(read_table(spark, tables_dir, "documents"))
