@@ -111,7 +111,7 @@ def score_texts(
         return exchange.both([exchange.messages(me, exchange.shard_of(keys, chunks), chunks, keys, counts.astype(np.uint32), kind) for kind, (keys, counts) in ((_WORDS, words), (_PAIRS, pairs))])
 
     def add_up(asked: pa.Table) -> pa.Table:
-        """Sends each chunk the totals that differ from its own counts, and all chunks this shard's sums."""
+        """Sends each chunk what others add to its own counts, in the order asked, and all chunks this shard's sums."""
         me, out = asked["target"][0].as_py(), []
         for kind in (_WORDS, _PAIRS):
             keys, counts, which, origins = exchange.unpack(exchange.of_kind(asked, kind), np.uint64, np.uint32)
@@ -120,8 +120,8 @@ def score_texts(
             sums = np.add.reduceat(counts[order].astype(np.int64), first) if len(keys) else np.zeros(0, np.int64)
             totals = np.empty(len(keys), np.int64)
             totals[order] = np.repeat(sums, np.diff(np.append(first, len(keys))))
-            news = totals != counts
-            out.append(exchange.messages(me, np.array(origins, np.int32)[which][news], chunks, keys[news], totals[news], kind))
+            # Mostly zeros, as most pairs occur in one chunk only; they shrink to little in the shuffle.
+            out.append(exchange.messages(me, np.array(origins, np.int32)[which], chunks, totals - counts, kind=kind))
             if kind == _WORDS:
                 sizes = np.array([sums.sum(), (sums > 0).sum(), (sums == 1).sum(), (sums == 2).sum()])
                 out.append(exchange.messages(me, np.repeat(np.arange(chunks, dtype=np.int32), 4), chunks, np.tile(sizes, chunks), kind=_TOTALS))
@@ -133,8 +133,8 @@ def score_texts(
         if rows:
             tokens, learn, words, pairs = counted(rows)
             for kind, (keys, counts) in ((_WORDS, words), (_PAIRS, pairs)):
-                told, totals, _, _ = exchange.unpack(exchange.of_kind(heard, kind), np.uint64, np.int64)
-                counts[np.searchsorted(keys, told)] = totals
+                others = exchange.unpack(exchange.of_kind(heard, kind).sort_by("origin"), np.int64)[0]
+                counts[np.argsort(exchange.shard_of(keys, chunks), kind="stable")] += others
             sums = exchange.unpack(exchange.of_kind(heard, _TOTALS), np.int64)[0].reshape(-1, 4).sum(axis=0)
             model = Automaton(*words, *pairs, sums, strength)
             scale = np.log10(model.tokens + model.types + 1)
