@@ -34,28 +34,28 @@ _END = np.uint64(0x51ED270B27B4F3CF)
 class Automaton:
     """States, arcs and failure arcs for the words and pairs of one chunk of texts."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, totals: np.ndarray, strength: float) -> None:
-        """``words`` and ``pairs`` are sorted; ``totals``: tokens, words, words seen once, and twice."""
+    def __init__(self, counts: np.ndarray, pair_counts: np.ndarray, totals: np.ndarray, strength: float) -> None:
+        """Training counts of the words and pairs, and ``totals``: tokens, words, words seen once, and twice."""
         self.tokens, self.types, once, twice = (int(x) for x in totals)
-        self._words, self.counts, self._pairs, self._pair_counts = words, counts, pairs, pair_counts
+        self.counts, self._pair_counts = counts, pair_counts
         self._strength = strength
         discount = (once + 0.5) / (once + 2 * twice + 1)
         unknown = discount * self.types / self.tokens if self.tokens else 1.0
         self._root = np.where(counts > 0, (counts - discount) / max(self.tokens, 1), unknown)
         self._fail = np.log10(strength / (counts + strength))
 
-    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, float]:
-        """Training counts of the tokens, and the log10 probability of the whole path.
+    def read(self, start: int, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, float]:
+        """Training counts of a text's words, and the log10 probability of the whole path.
 
-        The state after a token is that token, so all steps are taken at once.
+        ``words`` and ``pairs`` number the text's words and pairs among those of the
+        model; ``start`` is the end mark's number.  The state after a word is that
+        word, so all steps are taken at once.
         """
-        at = np.searchsorted(self._words, tokens)
-        state = np.concatenate([[np.searchsorted(self._words, _END)], at[:-1]])
-        seen = self._pair_counts[np.searchsorted(self._pairs, _pairs(tokens))]
-        root = self._root[at]
+        state = np.concatenate([[start], words[:-1]])
+        seen, root = self._pair_counts[pairs], self._root[words]
         failed = self._fail[state] + np.log10(root)
         arc = np.log10((seen + self._strength * root) / (self.counts[state] + self._strength))
-        return self.counts[at], float(np.where(seen > 0, arc, failed).sum())
+        return self.counts[words], float(np.where(seen > 0, arc, failed).sum())
 
 
 def _tokens(text: bytes) -> np.ndarray:
@@ -70,15 +70,14 @@ def _is_held_out(doc_id: int | None, folds: int, fold: int) -> bool:
     return zlib.crc32(str("" if doc_id is None else doc_id).encode()) % folds == fold
 
 
-def _counted(parts: list[np.ndarray], learn: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-    """Different items of all parts, and how often each is in those to learn from."""
-    known = np.sort(np.concatenate([p for p, x in zip(parts, learn, strict=True) if x] or [np.zeros(0, np.uint64)]))
-    others = np.concatenate([p for p, x in zip(parts, learn, strict=True) if not x] or [np.zeros(0, np.uint64)])
-    keys, counts = np.unique(known, return_counts=True)
-    new = np.setdiff1d(others, keys)
-    keys, counts = np.concatenate([keys, new]), np.concatenate([counts, np.zeros(len(new), np.int64)])
-    order = np.argsort(keys, kind="stable")
-    return keys[order], counts[order]
+def _counted(parts: list[np.ndarray], learn: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different items of all parts, how often each is in those to learn from, and every item's number."""
+    items, known = np.concatenate(parts), np.repeat(learn, [len(p) for p in parts])
+    order = np.argsort(items)
+    new = np.concatenate([[True], items[order][1:] != items[order][:-1]])
+    numbers = np.empty(len(items), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return items[order][new], np.add.reduceat(known[order].astype(np.int64), np.flatnonzero(new)), numbers
 
 
 def score_texts(
@@ -108,7 +107,7 @@ def score_texts(
     def count(chunk: pa.Table) -> pa.Table:
         _, _, words, pairs = counted(list(exchange.documents(chunk)))
         me = chunk["chunk"][0].as_py()
-        return exchange.both([exchange.messages(me, exchange.shard_of(keys, chunks), chunks, keys, counts.astype(np.uint32), kind) for kind, (keys, counts) in ((_WORDS, words), (_PAIRS, pairs))])
+        return exchange.both([exchange.messages(me, exchange.shard_of(keys, chunks), chunks, keys, counts.astype(np.uint32), kind) for kind, (keys, counts, _) in ((_WORDS, words), (_PAIRS, pairs))])
 
     def add_up(asked: pa.Table) -> pa.Table:
         """Sends each chunk what others add to its own counts, in the order asked, and all chunks this shard's sums."""
@@ -132,14 +131,16 @@ def score_texts(
         out = []
         if rows:
             tokens, learn, words, pairs = counted(rows)
-            for kind, (keys, counts) in ((_WORDS, words), (_PAIRS, pairs)):
+            for kind, (keys, counts, _) in ((_WORDS, words), (_PAIRS, pairs)):
                 others = exchange.unpack(exchange.of_kind(heard, kind).sort_by("origin"), np.int64)[0]
                 counts[np.argsort(exchange.shard_of(keys, chunks), kind="stable")] += others
             sums = exchange.unpack(exchange.of_kind(heard, _TOTALS), np.int64)[0].reshape(-1, 4).sum(axis=0)
-            model = Automaton(*words, *pairs, sums, strength)
+            model = Automaton(words[1], pairs[1], sums, strength)
+            start, at = int(words[2][-1]), 0
             scale = np.log10(model.tokens + model.types + 1)
             for (doc_id, _), own, learned in zip(rows, tokens, learn, strict=True):
-                counts, score = model.read(own)
+                here = slice(at, at := at + len(own))
+                counts, score = model.read(start, words[2][here], pairs[2][here])
                 base = float(np.log10(counts + 1.0).sum() - len(own) * scale)
                 out.append((doc_id, not learned, len(own), int((counts > 0).sum()), model.tokens, base, score))
         columns = list(zip(*out, strict=True)) if out else [[]] * 7
