@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import assert_rows_equal
+import pytest
+from table_checks import assert_rows_equal
+
 from tilth.plans import files
-from tilth.sources.csv_folder import read_export_folder
+from tilth.sources.csv_folder import number_lines, read_export_folder, text_columns
 
 # Invented export files: two practices, a reordered header with ", ", a
 # carriage-return file, a header-only file, a summary and an archived copy.
@@ -80,3 +82,22 @@ def test_line_numbers_across_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert_rows_equal(got, [("big_Tillage_Full.csv", i + 1, line) for i, line in enumerate(lines)], ordered=False)
+
+
+def test_names_with_spaces_and_signs(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="tilth exports-"), "to read+100%")
+    os.makedirs(os.path.join(folder, "archive"))
+    for name in ("b CoverCrop_Full data+é.csv", "archive/c%20d.csv"):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("Year\n2012\n")
+    for given in (folder, f"{folder}/"):
+        names = {r.file_name for r in read_export_folder(spark, given).collect()}
+        assert names == {"b CoverCrop_Full data+é.csv", "archive/c%20d.csv"}
+
+
+def test_a_file_outside_the_folder_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="tilth-exports-")
+    _land(folder)
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder).select(*text_columns())
+    with pytest.raises(Exception, match="is not in"):
+        number_lines(raw, f"{folder}/archive").collect()

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import assert_rows_equal, data_dir, duck
+from table_checks import assert_rows_equal, data_dir, duck
 from tilth.plans import files, watershed
 from tilth.sources.exports import REQUIRED_COLUMNS
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from tilth.plans import watershed
 from tilth.sources.tables import read_table
 

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from test_against_sql import JOBS
 from tilth.plans import cost_share, files, watershed
 from tilth.sources.tables import read_table

@@ -14,7 +14,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import assert_rows_equal
+from table_checks import assert_rows_equal
 from tilth.plans import watershed
 
 LABELS = [

@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_rows_equal, data_dir
+from table_checks import assert_rows_equal, data_dir
 from tilth.plans import cost_share, files, upsert, watershed
 from tilth.sources.tables import read_table, table_path
 from tilth.streaming import rows as row_streams

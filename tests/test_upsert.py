@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_equal, data_dir
+from table_checks import assert_rows_equal, data_dir
 from tilth.plans import upsert, watershed
 from tilth.sources.tables import read_table
 

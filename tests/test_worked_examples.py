@@ -14,7 +14,7 @@ import io
 
 import pytest
 
-from conftest import assert_rows_equal
+from table_checks import assert_rows_equal
 from tilth.plans import cost_share, state, watershed
 
 NA = None

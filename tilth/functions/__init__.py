@@ -17,7 +17,6 @@ from tilth.functions.labels import (
 from tilth.functions.measures import (
     MILLION,
     amount_from_percent,
-    is_missing_text,
     parse_number,
     percent_of,
     round2,
@@ -39,7 +38,6 @@ __all__ = [
     "code_prefix",
     "has_digit_length",
     "huc8_of_huc12",
-    "is_missing_text",
     "level_rank",
     "merge_crop",
     "parse_number",

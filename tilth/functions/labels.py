@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tilth.functions.whitespace import strip
+
 COVER_CROP = "Cover Crop"
 SMALL_GRAIN = "Small Grain"
 OTHER_CROP = "Other"
@@ -34,7 +36,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Text trimmed of surrounding white space, case kept."""
-    return F.trim(_col(c))
+    return strip(_col(c))
 
 
 def merge_crop(crop: Column | str) -> Column:

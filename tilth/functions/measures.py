@@ -34,12 +34,6 @@ def parse_number(text: Column | str) -> Column:
     return F.replace(found, F.lit(","), F.lit("")).try_cast("double")
 
 
-def is_missing_text(text: Column | str) -> Column:
-    """True for values that mean 'missing': null, blank, or exactly ``NA``."""
-    t = F.trim(_col(text))
-    return t.isNull() | (t == "") | (t == "NA")
-
-
 def strict_sum(c: Column | str) -> Column:
     """Sum over a group that is null when any value in the group is null."""
     c = _col(c)

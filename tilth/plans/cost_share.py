@@ -40,14 +40,14 @@ def _in_years(df: DataFrame, years: tuple[int, int]) -> DataFrame:
     return df.where(F.col("Year").between(*years))
 
 
-def cost_share_comparison(observed: DataFrame, cost: DataFrame, years: tuple[int, int] = COMPARISON_YEARS) -> DataFrame:
+def cost_share_comparison(observed: DataFrame, cost: DataFrame, years: tuple[int, int] = COMPARISON_YEARS, ordered: bool = True) -> DataFrame:
     """Observed totals left-joined with cost-share totals, within ``years``.
 
     ``observed`` is the output of :func:`watershed_cover_totals`, ``cost`` that
     of :func:`cost_share_totals`.  Unmatched rows keep a null amount.
     """
     joined = null_safe_join(_in_years(observed, years), _in_years(cost, years), "left", on=["ID_HUC8", "Year"])
-    return sort_rows(joined, "ID_HUC8", "Year")
+    return sort_rows(joined, "ID_HUC8", "Year") if ordered else joined
 
 
 def cost_share_without_observation(
@@ -118,7 +118,7 @@ def cost_share_without_observation_query(spark: SparkSession, tables_dir: str) -
 
 
 def cost_share_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cost_share_fit(cost_share_comparison(_observed(spark, tables_dir), _cost(spark, tables_dir)))
+    return cost_share_fit(cost_share_comparison(_observed(spark, tables_dir), _cost(spark, tables_dir), ordered=False))
 
 
 def cost_share_practice_match_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tilth.functions.codes import HUC8_DIGITS, HUC12_DIGITS, has_digit_length
 from tilth.functions.labels import clean_text, tillage_class
 from tilth.functions.measures import parse_number
+from tilth.functions.whitespace import strip
 from tilth.operators.ordering import sort_rows
 from tilth.session import output_dir
 from tilth.sources.tables import (
@@ -56,7 +57,7 @@ def measure_parse_failures(cover: DataFrame, tillage: DataFrame) -> DataFrame:
     are failures.  A row delivered twice is listed twice.
     """
     cells = _measure_cells(cover, "cover").unionByName(_measure_cells(tillage, "tillage"))
-    v = F.trim(F.col("Value"))
+    v = strip(F.col("Value"))
     present = F.col("Value").isNotNull() & (v != "") & (v != "NA")
     return cells.where(present & parse_number("Value").isNull())
 

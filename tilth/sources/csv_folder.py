@@ -16,17 +16,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.whitespace import strip
 
-def _relative(path_col, folder: str):
-    base = folder.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:") :].lstrip("/")
-        base = "/" + base
-    marker = base + "/"
-    return F.substring(path_col, F.instr(path_col, marker) + F.lit(len(marker)), 1 << 30)
+
+def _relative(spark: SparkSession, path: Column, folder: str) -> Column:
+    """The file's path below ``folder``; an error for a file that lies elsewhere.
+
+    Spark reports paths as encoded URIs with the file system's own authority, so the
+    folder is qualified and encoded in the same way before the two are compared.
+    """
+    given = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    base = system.makeQualified(given).toUri().getRawPath().rstrip("/") + "/"
+    below = F.regexp_replace(path, r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+    name = F.url_decode(F.replace(F.substring(below, len(base) + 1, 1 << 30), F.lit("+"), F.lit("%2B")))
+    outside = F.raise_error(F.concat(path, F.lit(f" is not in {folder}")))
+    return F.when(below.startswith(base), name).otherwise(outside)
 
 
 def number_lines(raw: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +49,7 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
     numbered = raw.join(splits.select("path", "block", "first_id", "offset"), ["path", "block"])
     return numbered.select(
-        _relative(F.col("path"), folder).alias("file_name"),
+        _relative(raw.sparkSession, F.col("path"), folder).alias("file_name"),
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).cast("int").alias("line_no"),
         F.col("line"),
     )
@@ -78,5 +86,5 @@ def read_csv_by_position(spark: SparkSession, path: str, names: Sequence[str]) -
     )
     if len(raw.columns) != len(names):
         raise ValueError(f"{path}: {len(raw.columns)} columns, expected {len(names)}")
-    cleaned = [F.trim(F.col(f"`{c}`")) for c in raw.columns]
+    cleaned = [strip(F.col(f"`{c}`")) for c in raw.columns]
     return raw.select(*[F.when((v != "") & (v != "NA"), v).alias(n) for v, n in zip(cleaned, names)])
