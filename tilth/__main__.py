@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from tilth.plans import cost_share, files, quality, refresh, state, upsert, watershed
+from tilth.plans import cost_share, files, practices, quality, refresh, source_files, state, upsert, watershed
 from tilth.session import build_session
 from tilth.streaming import rows as row_streams
 
@@ -57,6 +57,14 @@ JOBS = {
     "full_refresh": refresh.full_refresh_job,
     "watershed_cover_crop_upsert": upsert.watershed_cover_crop_upsert_job,
     "watershed_tillage_upsert": upsert.watershed_tillage_upsert_job,
+    "adoption_trends": practices.adoption_trends_query,
+    "combined_practice_rows": practices.combined_practice_rows_job,
+    "late_export_files": practices.late_export_files_query,
+    "state_cover_crop_from_files": source_files.state_cover_crop_from_files_job,
+    "state_tillage_from_files": source_files.state_tillage_from_files_job,
+    "state_panel_from_files": source_files.state_panel_from_files_job,
+    "cost_share_comparison_from_files": source_files.cost_share_comparison_from_files_query,
+    "district_label_classes": quality.district_label_classes_query,
     "cover_crop_stream": row_streams.cover_crop_stream_query,
     "tillage_stream": row_streams.tillage_stream_query,
     "cost_share_stream": row_streams.cost_share_stream_query,

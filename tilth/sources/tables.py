@@ -17,6 +17,8 @@ STATE_TILLAGE_SUMMARY = "state_tillage_summary"
 STATE_CROPLAND = "state_cropland"
 COST_SHARE_LEDGER = "cost_share_ledger"
 EXPORT_LINES = "export_lines"
+SOURCE_LINES = "source_lines"
+EXPORT_ARRIVALS = "export_arrivals"
 
 ALL_TABLES = (
     TILLAGE_EXPORT_ROWS,
@@ -28,6 +30,8 @@ ALL_TABLES = (
     STATE_CROPLAND,
     COST_SHARE_LEDGER,
     EXPORT_LINES,
+    SOURCE_LINES,
+    EXPORT_ARRIVALS,
 )
 
 
