@@ -10,7 +10,6 @@ not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -65,12 +64,3 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """Folder for a named job output: ``spark.tilth.outputDir`` or under the shared folder."""
     base = spark.conf.get(OUTPUT_DIR_KEY, None) or f"{shared_dir(spark)}/outputs"
     return f"{base.rstrip('/')}/{name}"
-
-
-def local_path(uri: str) -> str:
-    """Plain path of a ``file:`` URI (used only for local folders)."""
-    return uri[len("file:") :] if uri.startswith("file:") else uri
-
-
-def exists_local(uri: str) -> bool:
-    return os.path.exists(local_path(uri))

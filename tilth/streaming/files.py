@@ -12,13 +12,15 @@ further.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.plans.upsert import bucket_count, merge_files
 from tilth.sources.csv_folder import number_lines, text_columns
-from tilth.sources.exports import PRACTICE_MARKS, as_export_rows, ingest_exports
+from tilth.sources.exports import PRACTICE_MARKS, as_export_rows, ingest_exports, matching_lines
 from tilth.sources.sinks import materialize
 
 
@@ -36,11 +38,29 @@ def export_files_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.text(f"{folder.rstrip('/')}/*{PRACTICE_MARKS[practice]}*").select(*text_columns())
+    return _merged_stream(source, lambda batch: number_lines(batch, folder), practice, store, checkpoint, available_now)
+
+
+def export_lines_stream(
+    spark: SparkSession, folder: str, practice: str, store: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """As :func:`export_files_stream`, for export files that land as Parquet tables of their lines.
 
+    ``folder`` gets tables of ``file_name, line_no, line``; an export file's lines
+    must all arrive with the same write.
+    """
+    source = spark.readStream.schema("file_name string, line_no int, line string").parquet(folder)
+    return _merged_stream(source, lambda batch: matching_lines(batch, practice), practice, store, checkpoint, available_now)
+
+
+def _merged_stream(
+    source: DataFrame, as_lines: Callable[[DataFrame], DataFrame], practice: str, store: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    spark = source.sparkSession
     buckets = bucket_count(spark, store)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(number_lines(batch, folder))
+        lines = materialize(as_lines(batch))
         rows = as_export_rows(ingest_exports(lines, practice)).withColumnRenamed("file_name", "export_file")
         files = lines.select(F.col("file_name").alias("export_file")).distinct()
         merge_files(spark, rows, store, practice, files, buckets)
