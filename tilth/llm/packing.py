@@ -38,7 +38,6 @@ def document_pieces(docs: DataFrame, size: int, tokenizer: str | None = None, ke
                 ends = range(len(ids) % size or size, len(ids) + 1, size)
                 for piece, end in enumerate(ends):
                     start = max(0, end - size)
-                    start = 0 if piece == 0 else start
                     raw = ids[start:end].tobytes()
                     out.append((doc_id, piece, start, end - start, zlib.crc32(raw), raw if keep_ids else None))
             columns = list(zip(*out, strict=True)) if out else [[]] * 6

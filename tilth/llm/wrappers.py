@@ -39,8 +39,9 @@ def page_wrapper(page: Iterable[Block]) -> list:
 
 
 def _join(a: list, b: list, repeated: bool = False) -> list:
-    return [a[_LABEL], a[_OPTIONAL] and b[_OPTIONAL] if repeated else a[_OPTIONAL] or b[_OPTIONAL], repeated or a[_REPEATED] or b[_REPEATED],
-            *(a[i] + b[i] for i in (_TEXT, _ASIDE, _LINKED)), align(a[_INSIDE], b[_INSIDE])]
+    optional = a[_OPTIONAL] and b[_OPTIONAL] if repeated else a[_OPTIONAL] or b[_OPTIONAL]
+    sizes = [a[i] + b[i] for i in (_TEXT, _ASIDE, _LINKED)]
+    return [a[_LABEL], optional, repeated or a[_REPEATED] or b[_REPEATED], *sizes, align(a[_INSIDE], b[_INSIDE])]
 
 
 def align(a: list, b: list) -> list:
