@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_rows_equal, data_dir
 from tilth.plans import upsert, watershed
 from tilth.sources.tables import read_table
+from tilth.streaming import store
 
 
 def _runs(rows, parts, seed):
@@ -23,57 +25,52 @@ def _runs(rows, parts, seed):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_runs_in_any_split_equal_batch(spark, practice, table, tables):
     rows = read_table(spark, data_dir(tables), table)
-    store = tempfile.mkdtemp(prefix="tilth-upsert-")
+    place = tempfile.mkdtemp(prefix="tilth-upsert-")
     runs = _runs(rows, 3, seed=7)
     for files in runs:
-        got = upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(files)), store, practice)
+        got = upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(files)), place, practice)
     expected = watershed.watershed_cover_crop(rows) if practice == "cover" else watershed.watershed_tillage(rows)
     assert_rows_equal(got.collect(), expected.collect())
 
 
-def test_repeated_and_interrupted_runs(spark):
+def test_a_run_stopped_before_it_is_entered_changes_nothing(spark, monkeypatch):
     rows = read_table(spark, data_dir("sf0.01"), "tillage_export_rows")
-    store = tempfile.mkdtemp(prefix="tilth-upsert-")
-    first, second = _runs(rows, 2, seed=3)
-    upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(first)), store, "tillage")
-    # A run over the second files stops after merging but before logging them.
-    part = rows.where(F.col("export_file").isin(second))
-    upsert.merge_files(spark, part, store, "tillage", part.select("export_file").distinct())
-    # Repeating the whole delivery merges only what is missing, once.
-    upsert.upsert_new_files(spark, rows, store, "tillage")
-    got = upsert.upsert_new_files(spark, rows, store, "tillage")
-    assert_rows_equal(got.collect(), watershed.watershed_tillage(rows).collect())
+    place = tempfile.mkdtemp(prefix="tilth-upsert-")
+    first, second = (rows.where(F.col("export_file").isin(files)) for files in _runs(rows, 2, seed=3))
+    before = upsert.upsert_new_files(spark, first, place, "tillage").collect()
 
+    class Stopped(Exception):
+        pass
 
-def test_compaction_keeps_the_table(spark):
-    rows = read_table(spark, data_dir("odd"), "cover_export_rows")
-    store = tempfile.mkdtemp(prefix="tilth-upsert-")
-    for files in _runs(rows, 3, seed=11):
-        upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(files)), store, "cover")
-    partials = f"{store}/partials"
-    before = sorted(spark.read.parquet(partials).collect(), key=repr)
-    files_before = len(spark.read.parquet(partials).inputFiles())
-    upsert.compact_store(spark, store)
-    assert sorted(spark.read.parquet(partials).collect(), key=repr) == before
-    assert len(spark.read.parquet(partials).inputFiles()) <= files_before
-    # Runs after compaction go on from the compacted store.
-    got = upsert.upsert_new_files(spark, rows, store, "cover")
-    assert_rows_equal(got.collect(), watershed.watershed_cover_crop(rows).collect())
+    def stop(*args, **kwargs):
+        raise Stopped
 
+    # All tables of the run are written; only the line that enters the run is missing.
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(type(spark), "createDataFrame", stop)
+        upsert.merge_files(spark, second, place, "tillage", second.select("export_file"))
+    assert len(os.listdir(f"{place}/table")) == 2
+    assert_rows_equal(upsert.read_table_of(spark, place, "tillage").collect(), before)
+    for _ in range(2):  # the repeated run merges what is missing, once
+        got = upsert.upsert_new_files(spark, rows, place, "tillage")
+        assert_rows_equal(got.collect(), watershed.watershed_tillage(rows).collect())
+    assert len(store.live_runs(spark, place)) == 2
 
-def test_store_keeps_its_bucket_count(spark):
-    rows = read_table(spark, data_dir("sf0.01"), "cover_export_rows")
-    store = tempfile.mkdtemp(prefix="tilth-upsert-")
-    first, second = _runs(rows, 2, seed=5)
-    try:
-        spark.conf.set("spark.tilth.buckets", "4")
-        upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(first)), store, "cover")
-        # A later change of the setting does not change the store's layout.
-        spark.conf.set("spark.tilth.buckets", "8")
-        got = upsert.upsert_new_files(spark, rows.where(F.col("export_file").isin(second)), store, "cover")
-    finally:
-        spark.conf.unset("spark.tilth.buckets")
-    assert upsert.bucket_count(spark, store) == 4
-    buckets = {r[0] for r in spark.read.parquet(f"{store}/partials").select("bucket").distinct().collect()}
-    assert buckets <= {0, 1, 2, 3}
-    assert_rows_equal(got.collect(), watershed.watershed_cover_crop(rows).collect())
+
+def test_runs_write_only_what_their_files_change(spark, monkeypatch):
+    monkeypatch.setattr(store, "WHOLE_AFTER", 3)
+    kept = {}
+    place = tempfile.mkdtemp(prefix="tilth-store-")
+    keys = ["code", "year"]
+    runs = [[("a", 1, 1.0), (None, 1, 2.0)], [("b", None, 3.0)], [(None, 1, 4.0)], [("a", 1, 5.0)], [("c", 1, None)]]
+    for number, changed in enumerate(runs):
+        frame = spark.createDataFrame(changed, "code string, year int, value double")
+        store.save_run(spark, place, {"table": (frame, keys)})
+        kept |= {row[:2]: row[2] for row in changed}
+        assert {r[:2]: r[2] for r in store.read_stored(spark, place, "table", keys).collect()} == kept
+        live = store.live_runs(spark, place)
+        assert len(live) == number % 3 + 1
+        written = spark.read.parquet(f"{place}/table/{live[-1].folder}").count()
+        assert written == (len(kept) if number % 3 == 0 else len(changed))
+    some = spark.createDataFrame([(None, 1), ("b", None)], "code string, year int")
+    assert {r[:2]: r[2] for r in store.read_stored(spark, place, "table", keys, among=some).collect()} == {(None, 1): 4.0, ("b", None): 3.0}

@@ -1,151 +1,79 @@
 """Incremental merge of newly delivered export files into stored tables.
 
 Each run takes the export files not merged yet, aggregates their rows into
-mergeable partials per (file, group), stores those partials (replacing any
-earlier partials of the same files), rebuilds only the groups of the
-touched watershed buckets from all stored partials, and finally records the
-files as merged.  Every step replaces whole buckets or whole files' rows, so
-a run that stopped midway and is repeated leaves the same stored table; the
-result after all files equals the batch job over the whole table, in any
-order and split of runs.
-
-Store layout under one folder: ``partials/`` and ``table/`` (bucketed by
-watershed), ``merged_files/`` (the file log).  Partials of new files are
-appended, so each run adds files to its buckets; :func:`compact_store`
-rewrites them as few files per bucket between runs.
+additive partials per group, adds those to the stored partials of the same
+groups, and rebuilds only the report rows that these groups feed.  Partials,
+report rows and the names of the merged files are saved as one run of the store
+(see :mod:`tilth.streaming.store`), so a run that stopped midway changes nothing
+and can be repeated.  The result after all files equals the batch job over the
+whole table, in any order and split of runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.functions.labels import level_rank
+from tilth.functions.labels import level_rank, tillage_class
 from tilth.operators.ordering import sort_rows
-from tilth.plans.watershed import (
-    classes_from_base,
-    cover_crop_output,
-    cover_crop_rows,
-    tillage_output,
-    tillage_rows,
-)
+from tilth.plans.watershed import classes_from_base, cover_crop_output, cover_crop_rows, tillage_output, tillage_rows
 from tilth.sources.sinks import materialize
 from tilth.sources.tables import COVER_EXPORT_ROWS, TILLAGE_EXPORT_ROWS, read_table
 from tilth.streaming.partials import finish, merge_aggs, partial_aggs
-from tilth.streaming.store import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    bucket_of,
-    compact_buckets,
-    new_run_folder,
-    read_buckets,
-    replace_buckets,
-    replace_deliveries,
-    store_buckets,
-)
+from tilth.streaming.store import new_run_folder, read_stored, save_run
 
 FILE = "export_file"
+#: The groups that feed one report row together, and the stored groups themselves.
 COVER_KEYS = ["huc8", "crop", "year"]
+CLASS_KEYS = ["huc8", "crop", "class", "year"]
 BASE_KEYS = ["huc8", "crop", "label", "year"]
+REPORT_KEYS = {"cover": ["ID_HUC8", "Year", "Crop"], "tillage": ["ID_HUC8", "Year", "Tillage_Method", "Crop"]}
 
-COVER_SCHEMA = (
-    "ID_HUC8 string, Year int, Crop string, Cover_Crop_Acres double, Row_Crop_Acres double, Cover_Crop_Percent double"
-)
-TILLAGE_SCHEMA = (
-    "ID_HUC8 string, Year int, Tillage_Method string, Crop string, Tillage_Acres double, "
-    "Row_Crop_Acres double, Tillage_Percent double, Tillage_Percent_estimated double"
-)
+REPORT_SCHEMAS = {
+    "cover": "ID_HUC8 string, Year int, Crop string, Cover_Crop_Acres double, Row_Crop_Acres double, Cover_Crop_Percent double",
+    "tillage": (
+        "ID_HUC8 string, Year int, Tillage_Method string, Crop string, Tillage_Acres double, "
+        "Row_Crop_Acres double, Tillage_Percent double, Tillage_Percent_estimated double"
+    ),
+}
 
 
-def _paths(store: str) -> tuple[str, str, str]:
-    return f"{store}/partials", f"{store}/table", f"{store}/merged_files"
-
-
-def cover_groups_from_partials(partials: DataFrame, buckets: int) -> DataFrame:
-    """Cover-crop report rows, with their bucket, from stored partials."""
-    merged = partials.groupBy(*COVER_KEYS).agg(*merge_aggs())
-    out = cover_crop_output(finish(merged, COVER_KEYS), ordered=False)
-    return out.withColumn(BUCKET, bucket_of("ID_HUC8", buckets))
-
-
-def tillage_groups_from_partials(partials: DataFrame, buckets: int) -> DataFrame:
-    """Three-class tillage report rows, with their bucket, from stored partials."""
-    merged = partials.groupBy(*BASE_KEYS).agg(*merge_aggs())
-    out = tillage_output(classes_from_base(finish(merged, BASE_KEYS)), ordered=False)
-    return out.withColumn(BUCKET, bucket_of("ID_HUC8", buckets))
-
-
-def bucket_count(spark: SparkSession, store: str) -> int:
-    """Number of watershed buckets of ``store``.
-
-    Taken from ``spark.tilth.buckets`` (default 64) when the store is new,
-    and from the store's own record afterwards.
-    """
-    return store_buckets(spark, store, int(spark.conf.get("spark.tilth.buckets", str(DEFAULT_BUCKETS))))
-
-
-def merge_files(
-    spark: SparkSession, rows: DataFrame, store: str, practice: str, files: DataFrame, buckets: int | None = None
-) -> list[int]:
-    """Merge ``rows`` of the export ``files`` into the store; returns touched buckets.
+def merge_files(spark: SparkSession, rows: DataFrame, store: str, practice: str, files: DataFrame) -> None:
+    """Merge the rows of those ``files`` that the store has not merged yet.
 
     ``rows`` has the export-row columns; ``files`` one column ``export_file``.
-    ``buckets`` is the store's bucket count when the caller has it.
     """
-    partials_path, table_path, _ = _paths(store)
-    buckets = buckets or bucket_count(spark, store)
+    files, merged = files.distinct(), read_stored(spark, store, "files", [FILE])
+    new = materialize(files if merged is None else files.join(merged, FILE, "left_anti"))
+    if new.isEmpty():
+        return
+    rows = rows.join(new, FILE, "left_semi")
     if practice == "cover":
-        clean, keys = cover_crop_rows(rows, keep=[FILE]), COVER_KEYS
+        clean, keys, feeding = cover_crop_rows(rows), COVER_KEYS, COVER_KEYS
     else:
-        clean, keys = tillage_rows(rows, keep=[FILE]), BASE_KEYS
-    # Partials are aggregated per file and key, so they are small next to the
-    # rows; they are computed once into the shared folder, and the touched
-    # buckets and the store write read them from there.
-    partials = clean.groupBy(FILE, *keys).agg(*partial_aggs()).withColumn(BUCKET, bucket_of("huc8", buckets))
-    partials = materialize(partials)
-    ids = replace_deliveries(spark, partials, partials_path, FILE, files)
-    if not ids:
-        return ids
-    stored = read_buckets(spark, partials_path, ids)
+        clean, keys, feeding = tillage_rows(rows).withColumn("class", tillage_class("label")), [*BASE_KEYS, "class"], CLASS_KEYS
+    groups = materialize(clean.groupBy(*keys).agg(*partial_aggs()))
+    before = read_stored(spark, store, "groups", keys, among=groups.select(*feeding).distinct())
+    if before is not None:
+        groups = materialize(before.unionByName(groups).groupBy(*keys).agg(*merge_aggs()))
     if practice == "cover":
-        table = cover_groups_from_partials(stored, buckets)
+        report = cover_crop_output(finish(groups, keys), ordered=False)
     else:
-        table = tillage_groups_from_partials(stored, buckets)
-    replace_buckets(table, table_path)
-    return ids
+        report = tillage_output(classes_from_base(finish(groups, BASE_KEYS)), ordered=False)
+    save_run(spark, store, {"groups": (groups, keys), "table": (report, REPORT_KEYS[practice]), "files": (new, [FILE])})
 
 
 def read_table_of(spark: SparkSession, store: str, practice: str) -> DataFrame:
     """The stored report table, in report order."""
-    _, table_path, _ = _paths(store)
-    stored = read_buckets(spark, table_path)
+    stored, empty = read_stored(spark, store, "table", REPORT_KEYS[practice]), spark.createDataFrame([], REPORT_SCHEMAS[practice])
     if stored is None:
-        return spark.createDataFrame([], COVER_SCHEMA if practice == "cover" else TILLAGE_SCHEMA)
-    df = stored.drop(BUCKET)
-    if practice == "cover":
-        return sort_rows(df, "ID_HUC8", "Year", "Crop")
-    return sort_rows(df, "ID_HUC8", "Year", level_rank("Tillage_Method"), "Crop")
-
-
-def compact_store(spark: SparkSession, store: str) -> None:
-    """Compact the stored partials, table and file log into few files per bucket."""
-    partials_path, table_path, _ = _paths(store)
-    compact_buckets(spark, partials_path, spread=[FILE])
-    compact_buckets(spark, table_path)
+        return empty
+    order = ["Crop"] if practice == "cover" else [level_rank("Tillage_Method"), "Crop"]
+    return sort_rows(stored.select(empty.columns), "ID_HUC8", "Year", *order)
 
 
 def upsert_new_files(spark: SparkSession, rows: DataFrame, store: str, practice: str) -> DataFrame:
-    """One run: merge the files of ``rows`` not merged yet, then log them.
-
-    Returns the stored table after the run.
-    """
-    _, _, log_path = _paths(store)
-    merged = read_buckets(spark, log_path)
-    delivered = rows.select(FILE).distinct()
-    new_files = delivered if merged is None else delivered.join(merged, FILE, "left_anti")
-    new_files = materialize(new_files)
-    new_rows = rows.join(new_files, FILE, "left_semi")
-    merge_files(spark, new_rows, store, practice, new_files)
-    new_files.write.mode("append").parquet(log_path)
+    """One run: merge the files of ``rows`` not merged yet; returns the stored table."""
+    merge_files(spark, rows, store, practice, rows.select(FILE))
     return read_table_of(spark, store, practice)
 
 

@@ -5,9 +5,8 @@ the practice mark (a glob, so subfolders and other names are never read),
 and records in its checkpoint which files it took, so a file is not read
 again after a restart.  Each micro-batch numbers the lines of its files,
 binds every file by its own header and merges the files into the store
-with :func:`tilth.plans.upsert.merge_files`, which replaces any earlier
-partials of the same files: a batch replayed after a stop changes nothing
-further.
+with :func:`tilth.plans.upsert.merge_files`, which skips files that it has
+merged before: a batch replayed after a stop changes nothing further.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilth.plans.upsert import bucket_count, merge_files
+from tilth.plans.upsert import merge_files
 from tilth.sources.csv_folder import number_lines, text_columns
 from tilth.sources.exports import PRACTICE_MARKS, as_export_rows, ingest_exports, matching_lines
 from tilth.sources.sinks import materialize
@@ -57,13 +56,12 @@ def _merged_stream(
     source: DataFrame, as_lines: Callable[[DataFrame], DataFrame], practice: str, store: str, checkpoint: str, available_now: bool
 ) -> StreamingQuery:
     spark = source.sparkSession
-    buckets = bucket_count(spark, store)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(as_lines(batch))
         rows = as_export_rows(ingest_exports(lines, practice)).withColumnRenamed("file_name", "export_file")
         files = lines.select(F.col("file_name").alias("export_file")).distinct()
-        merge_files(spark, rows, store, practice, files, buckets)
+        merge_files(spark, rows, store, practice, files)
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

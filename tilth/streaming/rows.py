@@ -2,7 +2,7 @@
 
 Each stream keeps a running aggregation in Spark's state store (in the
 query's checkpoint) and, per micro-batch, upserts the groups that changed
-into a bucketed output table (see :mod:`tilth.streaming.store`).  Rows are
+into a stored output table (see :mod:`tilth.streaming.store`).  Rows are
 never dropped for being late: there is no watermark, so a row counts however
 far its ``exported_at`` lies behind rows already seen.  The state holds one
 entry per group (watershed, crop, year and label), which is the size of the
@@ -21,14 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.codes import huc8_of_huc12
-from tilth.functions.labels import COVER_CROP
+from tilth.functions.labels import COVER_CROP, tillage_class
+from tilth.operators.joins import null_safe_semi
 from tilth.operators.ordering import sort_rows
-from tilth.plans.upsert import bucket_count, read_table_of
+from tilth.plans.upsert import BASE_KEYS, CLASS_KEYS, COVER_KEYS, REPORT_KEYS, read_table_of
 from tilth.plans.watershed import classes_from_base, cover_crop_output, cover_crop_rows, tillage_output, tillage_rows
 from tilth.sources.sinks import materialize
 from tilth.sources.tables import COST_SHARE_LEDGER, COVER_EXPORT_ROWS, TILLAGE_EXPORT_ROWS, read_table
 from tilth.streaming.partials import finish, partial_aggs, strict_sum_of
-from tilth.streaming.store import BUCKET, bucket_of, new_run_folder, read_buckets, replace_buckets, upsert_by_key
+from tilth.streaming.store import new_run_folder, read_stored, save_run
+
+#: Files per micro-batch when a whole table is streamed.
+FILES_PER_BATCH = 1000
+COST_SHARE_KEYS = ["ID_HUC8", "Year"]
 
 
 def table_source(folder: str, name: str) -> str:
@@ -53,14 +58,11 @@ def _start(agg: DataFrame, sink, checkpoint: str, available_now: bool) -> Stream
 def cover_crop_stream(rows: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the watershed cover-crop table at ``store/table`` current from a row stream."""
     spark = rows.sparkSession
-    buckets = bucket_count(spark, store)
-    keys = ["huc8", "crop", "year"]
-    agg = cover_crop_rows(rows).groupBy(*keys).agg(*partial_aggs())
+    agg = cover_crop_rows(rows).groupBy(*COVER_KEYS).agg(*partial_aggs())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        out = cover_crop_output(finish(batch, keys), ordered=False).withColumn(BUCKET, bucket_of("ID_HUC8", buckets))
-        upsert_by_key(spark, out, f"{store}/table", ["ID_HUC8", "Year", "Crop"])
+        report = cover_crop_output(finish(materialize(batch), COVER_KEYS), ordered=False)
+        save_run(spark, store, {"table": (report, REPORT_KEYS["cover"])})
 
     return _start(agg, sink, checkpoint, available_now)
 
@@ -68,25 +70,19 @@ def cover_crop_stream(rows: DataFrame, store: str, checkpoint: str, available_no
 def tillage_stream(rows: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the three-class watershed tillage table at ``store/table`` current.
 
-    The state holds base groups (watershed, crop, source label, year); each
-    batch upserts the changed base groups into ``store/base`` and rebuilds
-    the classes of their watersheds from all base groups, so the cropland
-    stays a mean of base-group means.
+    The state holds base groups (watershed, crop, source label, year).  Each
+    batch saves the changed base groups and rebuilds the classes that they feed
+    from all their base groups, so the cropland stays a mean of base-group means.
     """
     spark = rows.sparkSession
-    buckets = bucket_count(spark, store)
-    keys = ["huc8", "crop", "label", "year"]
-    agg = tillage_rows(rows).groupBy(*keys).agg(*partial_aggs())
+    agg = tillage_rows(rows).groupBy(*BASE_KEYS).agg(*partial_aggs())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        base = finish(batch, keys).withColumn(BUCKET, bucket_of("huc8", buckets))
-        ids = upsert_by_key(spark, base, f"{store}/base", keys)
-        if not ids:
-            return
-        stored = read_buckets(spark, f"{store}/base", ids).drop(BUCKET)
-        table = tillage_output(classes_from_base(stored), ordered=False).withColumn(BUCKET, bucket_of("ID_HUC8", buckets))
-        replace_buckets(table, f"{store}/table")
+        changed = materialize(finish(batch, BASE_KEYS).withColumn("class", tillage_class("label")))
+        before = read_stored(spark, store, "base", BASE_KEYS, among=changed.select(*CLASS_KEYS).distinct())
+        base = changed if before is None else null_safe_semi(before, changed, anti=True, on=BASE_KEYS).unionByName(changed)
+        report = tillage_output(classes_from_base(base), ordered=False)
+        save_run(spark, store, {"base": (changed, BASE_KEYS), "table": (report, REPORT_KEYS["tillage"])})
 
     return _start(agg, sink, checkpoint, available_now)
 
@@ -94,18 +90,16 @@ def tillage_stream(rows: DataFrame, store: str, checkpoint: str, available_now:
 def cost_share_stream(ledger: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep cost-shared cover-crop totals per watershed and year current."""
     spark = ledger.sparkSession
-    buckets = bucket_count(spark, store)
     kept = ledger.where(F.col("practice_name").contains(COVER_CROP)).select(
         huc8_of_huc12("huc12_code").alias("ID_HUC8"),
         F.col("applied_year").alias("Year"),
         F.col("applied_amount_total").alias("amount"),
     )
-    agg = kept.groupBy("ID_HUC8", "Year").agg(*partial_aggs(["amount"]))
+    agg = kept.groupBy(*COST_SHARE_KEYS).agg(*partial_aggs(["amount"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        out = batch.select("ID_HUC8", "Year", strict_sum_of("amount").alias("Cover_Crop_HUC8_Cost_Share"))
-        upsert_by_key(spark, out.withColumn(BUCKET, bucket_of("ID_HUC8", buckets)), f"{store}/table", ["ID_HUC8", "Year"])
+        totals = materialize(batch.select(*COST_SHARE_KEYS, strict_sum_of("amount").alias("Cover_Crop_HUC8_Cost_Share")))
+        save_run(spark, store, {"table": (totals, COST_SHARE_KEYS)})
 
     return _start(agg, sink, checkpoint, available_now)
 
@@ -116,7 +110,7 @@ def cost_share_stream(ledger: DataFrame, store: str, checkpoint: str, available_
 def _run(spark: SparkSession, tables_dir: str, table: str, job, name: str) -> str:
     run = new_run_folder(spark, name)
     schema = read_table(spark, tables_dir, table).schema
-    rows = read_stream(spark, table_source(tables_dir, table), schema)
+    rows = read_stream(spark, table_source(tables_dir, table), schema, FILES_PER_BATCH)
     job(rows, f"{run}/store", f"{run}/checkpoint").awaitTermination()
     return f"{run}/store"
 
@@ -135,10 +129,10 @@ def tillage_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_cost_share_table(spark: SparkSession, store: str) -> DataFrame:
     """The kept cost-share totals, in report order."""
-    stored = read_buckets(spark, f"{store}/table")
+    stored = read_stored(spark, store, "table", COST_SHARE_KEYS)
     if stored is None:
         return spark.createDataFrame([], "ID_HUC8 string, Year int, Cover_Crop_HUC8_Cost_Share double")
-    return sort_rows(stored.drop(BUCKET), "ID_HUC8", "Year")
+    return sort_rows(stored, "ID_HUC8", "Year")
 
 
 def cost_share_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:

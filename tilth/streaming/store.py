@@ -1,162 +1,88 @@
-"""Keyed tables stored as Parquet buckets, replaced a bucket at a time.
-
-Incremental jobs (streams and upserts) keep their tables in a folder
-partitioned by ``bucket = pmod(xxhash64(watershed), n)``.  Every key of a
-watershed (its crops, years and classes) lands in one bucket, so new rows for
-a watershed touch one bucket, and only the touched buckets are rewritten,
-through dynamic partition overwrite (staged, then swapped in at commit; a
-failed write leaves the old bucket in place).  The ids of touched buckets
-are collected to the driver: there are at most ``n`` of them.
+"""Keyed tables that grow by runs and survive a stop at any point.
+
+Incremental jobs (streams and upserts) keep their tables in one store folder.
+A run writes only the rows that it inserts or replaces, to folders of its own,
+and is entered in ``runs`` after all its tables are written.  Readers take the
+latest row of each key from the entered runs.  A run that stopped midway was
+never entered, so the store is as it was before, and the run can be repeated.
+
+Every ``WHOLE_AFTER``-th run writes its tables whole, so readers never look
+further back.  Nothing is overwritten or deleted; folders of runs before the last
+whole one are no longer read and can be removed by whoever keeps the store.  One
+run at a time may write to a store.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tilth.operators.joins import null_safe_semi
 from tilth.session import shared_dir
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(column: str | Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Bucket id of a watershed code (null codes share one bucket)."""
-    c = F.col(column) if isinstance(column, str) else column
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
+WHOLE_AFTER = 20
+_RUN = "version int, folder string, whole boolean"
+_VERSION = "version"
 
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct bucket ids of ``df`` (at most the number of buckets)."""
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
 
-
-def read_buckets(spark: SparkSession, path: str, buckets: Sequence[int] | None = None) -> DataFrame | None:
-    """Stored rows, only of ``buckets`` when given (partition pruning); None if absent."""
+def live_runs(spark: SparkSession, store: str) -> list[Row]:
+    """The last whole run and those after it (at most ``WHOLE_AFTER``), oldest first."""
     try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df if buckets is None else df.where(F.col(BUCKET).isin(list(buckets)))
+        runs = spark.read.schema(_RUN).parquet(f"{store}/runs")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    first = runs.where("whole").agg(F.max(_VERSION)).first()[0]
+    return [] if first is None else runs.where(F.col(_VERSION) >= first).orderBy(_VERSION).collect()
 
 
-def checkpoint_frame(df: DataFrame) -> DataFrame:
-    """Compute ``df`` into the shared folder before its inputs are overwritten."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _written(spark: SparkSession, store: str, table: str, runs: Sequence[Row]) -> DataFrame:
+    return spark.read.parquet(*(f"{store}/{table}/{run.folder}" for run in runs))
 
 
-def _by_bucket(df: DataFrame, spread: Sequence[str]) -> DataFrame:
-    return df.repartitionByRange(BUCKET, *spread) if spread else df.repartition(BUCKET)
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = F.struct(*(c for c in rows.columns if c not in keys))
+    return rows.groupBy(*keys).agg(F.max_by(values, _VERSION).alias("latest")).select(*keys, "latest.*")
 
 
-def replace_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> None:
-    """Replace exactly the buckets present in ``df`` at ``path``.
+def read_stored(spark: SparkSession, store: str, table: str, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame | None:
+    """The stored table with one row per key, or None before the first run.
 
-    Tables with one row per key (bounded per bucket) are hash-partitioned by
-    bucket: each bucket is written whole by one task, as one file, with no
-    sampling pass.  Tables whose buckets grow with deliveries name ``spread``
-    columns and are range-partitioned on bucket and those columns, so each
-    task writes one or two buckets and a large bucket is split across tasks.
+    With ``among``, only rows that match one of its rows in all its columns (nulls
+    match nulls).  Runs are sorted by the first key, so Parquet skips what lies
+    outside the range of ``among``.
     """
-    (
-        _by_bucket(df, spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def append_buckets(df: DataFrame, path: str, spread: Sequence[str] = ()) -> None:
-    """Add the rows of ``df`` to their buckets at ``path``, leaving stored rows as they are."""
-    _by_bucket(df, spread).write.mode("append").partitionBy(BUCKET).parquet(path)
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str]) -> list[int]:
-    """Insert or replace ``updates`` rows by ``keys`` (null-safe) in the stored table.
-
-    ``updates`` carries the ``bucket`` column.  Returns the touched buckets.
-    """
-    ids = touched_buckets(updates)
-    if not ids:
-        return ids
-    old = read_buckets(spark, path, ids)
-    if old is None:
-        replace_buckets(updates, path)
-        return ids
-    kept = null_safe_semi(old, updates, anti=True, on=[*keys])
-    replace_buckets(checkpoint_frame(kept.unionByName(updates)), path)
-    return ids
-
-
-def replace_deliveries(
-    spark: SparkSession,
-    partials: DataFrame,
-    path: str,
-    delivery: str,
-    deliveries: DataFrame,
-    ids: list[int] | None = None,
-) -> list[int]:
-    """Replace all stored rows of the given deliveries (files) with ``partials``.
-
-    ``deliveries`` has one column ``delivery`` naming the files merged now.
-    When none of them is stored yet (the usual case) the partials are
-    appended, so a merge costs the size of the new files, not of the touched
-    buckets.  When some were stored before (a merge repeated after a stop),
-    their old rows are dropped from the touched buckets and the buckets are
-    rewritten, so repeating a merge is harmless.  ``ids`` are the touched
-    buckets when the caller knows them (else they are computed from
-    ``partials``).  Returns the touched buckets.
-    """
-    ids = touched_buckets(partials) if ids is None else ids
-    if not ids:
-        return ids
-    old = read_buckets(spark, path, ids)
-    names = deliveries.select(delivery).distinct()
-    if old is None or not old.select(delivery).join(names, delivery, "left_semi").limit(1).count():
-        append_buckets(partials, path, spread=[delivery])
-        return ids
-    kept = old.join(names, delivery, "left_anti")
-    replace_buckets(checkpoint_frame(kept.unionByName(partials)), path, spread=[delivery])
-    return ids
-
-
-def compact_buckets(spark: SparkSession, path: str, spread: Sequence[str] = ()) -> int:
-    """Rewrite the stored table at ``path`` as few files per bucket; returns the row count.
-
-    Appended merges add small files to their buckets; compaction rewrites
-    every bucket from its own rows (no row changes), staged through the
-    shared folder so the old files stay readable until the new ones commit.
-    Run it between merges, not while one is writing.  ``spread`` is as for
-    :func:`replace_buckets`.
-    """
-    stored = read_buckets(spark, path)
-    if stored is None:
-        return 0
-    rows = checkpoint_frame(stored)
-    replace_buckets(rows, path, spread)
-    return rows.count()
+    runs = live_runs(spark, store)
+    if not runs:
+        return None
+    rows = _written(spark, store, table, runs)
+    if among is not None:
+        key = F.col(keys[0])
+        low, high = among.agg(F.min(key), F.max(key)).first()
+        rows = null_safe_semi(rows.where(key.isNull() | key.between(F.lit(low), F.lit(high))), among, on=among.columns)
+    return _latest(rows, keys).drop(_VERSION)
 
 
-def store_buckets(spark: SparkSession, store: str, buckets: int) -> int:
-    """Bucket count of the store at ``store``.
+def save_run(spark: SparkSession, store: str, changes: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> None:
+    """Insert or replace rows in the store's tables, all in one run.
 
-    The count is recorded in ``store/settings`` when the store is first used
-    (``buckets``) and read back on every later use, so a changed setting can
-    never mix two bucket layouts in one store.
+    ``changes`` has every table of the store with its changed rows, one per key, and
+    its keys.
     """
-    path = f"{store}/settings"
-    try:
-        return int(spark.read.parquet(path).first()["buckets"])
-    except AnalysisException:
-        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(path)
-        return buckets
+    runs = live_runs(spark, store)
+    version, folder = runs[-1].version + 1 if runs else 0, uuid.uuid4().hex
+    whole = len(runs) % WHOLE_AFTER == 0
+    for table, (rows, keys) in changes.items():
+        rows = rows.withColumn(_VERSION, F.lit(version))
+        if whole and runs:
+            rows = _latest(_written(spark, store, table, runs).unionByName(rows), keys)
+        rows.sort(keys[0]).write.parquet(f"{store}/{table}/{folder}")
+    spark.createDataFrame([(version, folder, whole)], _RUN).coalesce(1).write.mode("append").parquet(f"{store}/runs")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
