@@ -46,6 +46,22 @@ def test_late_files_follow_files_produced_later(spark, tables):
     assert [tuple(r) for r in got] == [("cover", "c3", _day(3, 12), _day(11), 1.5, 1, 0)]
 
 
+def test_restated_cells_are_those_that_late_files_feed(spark):
+    cover = [("c1", 2, _day(9), "1", "Corn", "Cover Crop", 2012, "10", None, None)]
+    cover += [("c2", n, _day(1), "1", crop, label, 2012, area, None, None) for n, crop, label, area in ((2, "Corn", "Cover Crop", "5"), (3, "Small Grain", "Cover Crop", "7"), (4, "Bean", "None", "8"))]
+    tillage = [("t1", 2, _day(9), None, None, label, 2012, area, None, None) for label, area in (("Odd", "1"), ("No Till (>50% Residue)", "2"))]
+    tillage += [("t2", 2, _day(1), None, None, "Odd", 2012, None, None, None)]
+    tables = spark.createDataFrame(cover, ROWS.format("winter_cover")), spark.createDataFrame(tillage, ROWS.format("tillage_method"))
+    landings = [(n, name, _day(day)) for n, (name, day) in enumerate((("c1", 10), ("c2", 11), ("t1", 10), ("t2", 11)))]
+    late = practices.late_export_files(*tables, spark.createDataFrame(landings, "arrival_id long, file_name string, landed_at timestamp_ntz"))
+    got = {tuple(r) for r in practices.late_file_restatements(*tables, late).collect()}
+    assert got == {
+        ("1", 2012, "Corn", "Acres_Cover_Crop", 10.0, 15.0),
+        ("1", 2012, "Other", "Acres_Cover_Crop", None, 7.0),
+        (None, 2012, None, "Acres_NA", 1.0, None),
+    }
+
+
 def test_state_and_ledger_files(spark):
     files = {
         "state/S1_CoverCrop_District.csv": ["Note,Area Acres,Year,Winter Cover,Crd Name,LOD Map Acres,Pct of Crop Acres", "x,0.1M,2012,Cover Crop,North,1M,10%", "x,0.3M,2012, Cover Crop,South,1M,20%"],

@@ -60,6 +60,7 @@ JOBS = {
     "adoption_trends": practices.adoption_trends_query,
     "combined_practice_rows": practices.combined_practice_rows_job,
     "late_export_files": practices.late_export_files_query,
+    "late_file_restatements": practices.late_file_restatements_query,
     "state_cover_crop_from_files": source_files.state_cover_crop_from_files_job,
     "state_tillage_from_files": source_files.state_tillage_from_files_job,
     "state_panel_from_files": source_files.state_panel_from_files_job,

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.labels import CONSERVATION, HIGH_RESIDUE_MARK, TILLAGE_LEVELS, clean_text, merge_crop, tillage_class
+from tilth.functions.labels import CLASS_COLUMNS, CONSERVATION, HIGH_RESIDUE_MARK, NULL_CLASS_COLUMN, TILLAGE_LEVELS, clean_text, merge_crop, tillage_class
 from tilth.functions.measures import MILLION, parse_number, percent_of, strict_mean, strict_sum
 from tilth.plans.watershed import cover_crop_rows, tillage_rows
 from tilth.session import output_dir
 from tilth.sources.sinks import publish_table
 from tilth.sources.tables import COVER_EXPORT_ROWS, EXPORT_ARRIVALS, TILLAGE_EXPORT_ROWS, read_table
+from tilth.streaming.partials import merge_aggs, partial_aggs, strict_sum_of
 
 COMBINED_TABLE = "combined_practice_rows"
 
@@ -86,6 +87,28 @@ def late_export_files(cover: DataFrame, tillage: DataFrame, arrivals: DataFrame)
     return late.select("Practice", "File_Name", "Exported_At", "Landed_At", days, "Rows", "Watersheds")
 
 
+def late_file_restatements(cover: DataFrame, tillage: DataFrame, late: DataFrame) -> DataFrame:
+    """Acres of the watershed panel that late files feed, without and with those files.
+
+    ``late`` is the output of :func:`late_export_files`.  Rows collapse to partials
+    per file and panel cell before they meet the late files, and each value is put
+    together from those partials, so the rows are read once.
+    """
+    of_class = F.coalesce(*(F.when(tillage_class("label") == name, F.lit(column)) for name, column in CLASS_COLUMNS.items()), F.lit(NULL_CLASS_COLUMN))
+    kinds = (("cover", cover_crop_rows(cover, keep=["export_file"]), F.lit("Acres_Cover_Crop")), ("tillage", tillage_rows(tillage, keep=["export_file"]), of_class))
+    cell = [F.col("huc8").alias("ID_HUC8"), F.col("year").alias("Year"), F.col("crop").alias("Crop")]
+    keys = ["ID_HUC8", "Year", "Crop", "Measure"]
+    parts = [
+        rows.groupBy(F.lit(name).alias("Practice"), F.col("export_file").alias("File_Name"), *cell, measure.alias("Measure")).agg(*partial_aggs(["area"]))
+        for name, rows, measure in kinds
+    ]
+    marked = parts[0].union(parts[1]).join(late.select("Practice", "File_Name", F.lit(True).alias("late")), ["Practice", "File_Name"], "left")
+    by_time = marked.groupBy(*keys, F.coalesce("late", F.lit(False)).alias("late")).agg(*merge_aggs(["area"]))
+    before = F.max(F.when(~F.col("late"), strict_sum_of("area"))).alias("Acres_Before")
+    whole = by_time.groupBy(*keys).agg(before, F.max("late").alias("late"), *merge_aggs(["area"]))
+    return whole.where("late").select(*keys, "Acres_Before", strict_sum_of("area").alias("Acres_After"))
+
+
 def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, COVER_EXPORT_ROWS), read_table(spark, tables_dir, TILLAGE_EXPORT_ROWS)
 
@@ -103,3 +126,7 @@ def adoption_trends_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_export_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_export_files(*_both(spark, tables_dir), read_table(spark, tables_dir, EXPORT_ARRIVALS))
+
+
+def late_file_restatements_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_file_restatements(*_both(spark, tables_dir), late_export_files_query(spark, tables_dir))
