@@ -60,3 +60,7 @@ def test_year_range_reaches_both_scans(spark):
     text = plan_text(cost_share.cost_share_comparison_query(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(year,2012)" in text and "LessThanOrEqual(year,2017)" in text
     assert "GreaterThanOrEqual(applied_year,2012)" in text and "LessThanOrEqual(applied_year,2017)" in text
+
+
+def test_fit_does_not_sort_its_pairs(spark):
+    assert "rangepartitioning" not in plan_text(cost_share.cost_share_fit_query(spark, data_dir("sf0.001")))
