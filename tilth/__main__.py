@@ -1,8 +1,12 @@
 """Run one job from the command line.
 
-    python -m tilth <job> <tables_dir> [--master local[*]] [--show N]
+    python -m tilth <job> <tables_dir> [--exports FOLDER] [--sources FOLDER] [--master local[*]] [--show N]
 
-``tables_dir`` holds the delivered ``<table>.parquet`` files.  The job's own
+``tables_dir`` holds the delivered ``<table>.parquet`` files.  CSV files are
+brought in first with ``--exports`` (a folder of watershed exports) and
+``--sources`` (a folder of district, summary and ledger files): their lines are
+stored as the tables ``export_lines`` and ``source_lines`` of ``tables_dir``, which
+must not have them yet, and the ``*_from_files`` jobs read them.  The job's own
 steps (CSV outputs, published tables, stores) run as in the library; the
 returned table is counted and, with ``--show``, its first rows printed.
 Outputs go under ``spark.checkpoint.dir`` (or ``spark.tilth.outputDir``).
@@ -14,6 +18,8 @@ import argparse
 
 from tilth.plans import cost_share, files, practices, quality, refresh, source_files, state, upsert, watershed
 from tilth.session import build_session
+from tilth.sources.csv_folder import read_export_folder
+from tilth.sources.tables import EXPORT_LINES, SOURCE_LINES, table_path
 from tilth.streaming import rows as row_streams
 
 JOBS = {
@@ -76,10 +82,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tilth", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
+    parser.add_argument("--exports", help="folder of watershed export files to bring in first")
+    parser.add_argument("--sources", help="folder of district, summary and ledger files to bring in first")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=0)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
+    for folder, table in ((args.exports, EXPORT_LINES), (args.sources, SOURCE_LINES)):
+        if folder:
+            read_export_folder(spark, folder).write.parquet(table_path(args.tables_dir, table))
     result = JOBS[args.job](spark, args.tables_dir)
     print(f"{args.job}: {result.count()} rows")
     if args.show:

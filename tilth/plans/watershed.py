@@ -38,6 +38,7 @@ from tilth.functions.labels import (
     tillage_class,
 )
 from tilth.functions.measures import MILLION, parse_number, percent_of, round2, strict_mean, strict_sum
+from tilth.operators.aggregate import collapse
 from tilth.operators.joins import null_safe_join
 from tilth.operators.ordering import sort_rows
 from tilth.operators.reshape import spread
@@ -52,6 +53,11 @@ MODEL_LABEL_MARK = "50"
 DETAIL_TABLE = "watershed_tillage_detail"
 
 
+def _grouped(rows: DataFrame, *keys: str) -> DataFrame:
+    """Acres and reported shares summed, and cropland averaged, per group."""
+    return collapse(rows, keys, sums={"area": "area", "pct": "pct"}, means={"total": "total"})
+
+
 # ---------------------------------------------------------------- cover crop
 
 
@@ -74,15 +80,7 @@ def cover_crop_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def cover_crop_groups(rows: DataFrame) -> DataFrame:
     """One row per (huc8, crop, year) of cover-crop rows: area, total, pct."""
-    return (
-        cover_crop_rows(rows)
-        .groupBy("huc8", "crop", "year")
-        .agg(
-            strict_sum("area").alias("area"),
-            strict_mean("total").alias("total"),
-            strict_sum("pct").alias("pct"),
-        )
-    )
+    return _grouped(cover_crop_rows(rows), "huc8", "crop", "year")
 
 
 def cover_crop_output(g: DataFrame, ordered: bool = True) -> DataFrame:
@@ -174,15 +172,7 @@ def tillage_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def tillage_base(rows: DataFrame) -> DataFrame:
     """Base groups: one row per (huc8, crop, source label, year)."""
-    return (
-        tillage_rows(rows)
-        .groupBy("huc8", "crop", "label", "year")
-        .agg(
-            strict_sum("area").alias("area"),
-            strict_mean("total").alias("total"),
-            strict_sum("pct").alias("pct"),
-        )
-    )
+    return _grouped(tillage_rows(rows), "huc8", "crop", "label", "year")
 
 
 def tillage_detail_from_base(base: DataFrame) -> DataFrame:
@@ -204,15 +194,7 @@ def watershed_tillage_detail(rows: DataFrame) -> DataFrame:
 
 def classes_from_base(base: DataFrame) -> DataFrame:
     """Three-class groups over base groups (a mean of base-group means)."""
-    return (
-        base.withColumn("class", tillage_class("label"))
-        .groupBy("huc8", "crop", "class", "year")
-        .agg(
-            strict_sum("area").alias("area"),
-            strict_mean("total").alias("total"),
-            strict_sum("pct").alias("pct"),
-        )
-    )
+    return _grouped(base.withColumn("class", tillage_class("label")), "huc8", "crop", "class", "year")
 
 
 def tillage_output(classes: DataFrame, ordered: bool = True) -> DataFrame:
@@ -258,16 +240,8 @@ def tillage_share_consistency(rows: DataFrame) -> DataFrame:
 
 
 def high_residue_from_base(base: DataFrame) -> DataFrame:
-    g = (
-        base.where(F.col("crop").isin(*MODEL_CROPS))
-        .groupBy("huc8", "label", "year")
-        .agg(
-            strict_sum("area").alias("area"),
-            strict_mean("total").alias("total"),
-            strict_sum("pct").alias("pct"),
-        )
-        .where(F.col("label").contains(MODEL_LABEL_MARK))
-    )
+    crops = base.where(F.col("crop").isin(*MODEL_CROPS))
+    g = _grouped(crops, "huc8", "label", "year").where(F.col("label").contains(MODEL_LABEL_MARK))
     out = g.select(
         F.col("huc8").alias("Huc8"),
         F.col("label").alias("Tillage_Method"),
