@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -24,7 +23,10 @@ _BLOCKS = set(
 )
 _CLOSES_P = _BLOCKS - {"caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_SIDE_TAGS = {"nav", "footer", "aside", "form", "fieldset"}
+_SIDE_TAGS = {"nav", "footer", "aside"}
+_SIDE_FORMS = {"form", "fieldset"}
+#: Their names tell about the page's layout, as in ``<body class="has-sidebar">``.
+_PAGE_TAGS = {"html", "body", "main"}
 #: Words in class, id and role names that mark what is not the article.
 _SIDE_NAMES = set(
     "ad ads advert advertisement advertising adsense banner sponsor sponsored promo promotion nav navigation navbar menu "
@@ -43,21 +45,41 @@ class Block(NamedTuple):
     linked: int  # characters inside links
 
 
-def blocks(html: str) -> Iterator[Block]:
+class _Element:
+    """An open or closed element; ``size`` counts the characters in it that are outside links."""
+
+    def __init__(self, tag: str, names: str, open_tags: list[str]) -> None:
+        found = [next(filter(None, m), "").lower() for m in _NAMES.findall(names)]
+        words = {w for name in found for w in _WORDS.findall(name)}
+        self.tag, self.label, self.size = tag, ".".join([tag, *sorted(words)]), 0
+        inside = "article" in open_tags  # an article in an article is a comment or a teaser
+        named = bool(words & _SIDE_NAMES) and tag not in _PAGE_TAGS and (tag != "article" or inside)
+        self.beside = tag in _SIDE_TAGS
+        self.maybe_beside = named or tag in _SIDE_FORMS or tag == "header" and not inside
+
+
+def blocks(html: str) -> list[Block]:
     """All blocks of a page in order, with character references decoded and white space folded.
 
     Comments, scripts, styles and form controls give none.  Unclosed tags end where
     HTML ends them: a paragraph with the next block, a list item with the next item.
+    A form, a header or a side name does not put an element beside the article if it
+    holds most of the page's text: then it wraps the page.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[_Element] = []
+    found: list[tuple[list[_Element], str, int]] = []
     parts: list[str] = []
-    links = linked = at = 0
+    links = linked = at = total = 0
 
-    def flush() -> Iterator[Block]:
-        nonlocal linked
+    def flush() -> None:
+        nonlocal linked, total
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield Block(tuple(x[1] for x in stack), text, any(x[2] for x in stack), linked)
+            found.append((stack.copy(), text, linked))
+            size = max(len(text) - linked, 0)
+            total += size
+            for element in stack:
+                element.size += size
         parts.clear()
         linked = 0
 
@@ -73,17 +95,15 @@ def blocks(html: str) -> Iterator[Block]:
             parts.append(" ")
         if tag not in _BLOCKS or tag in _EMPTY:
             continue
-        yield from flush()
-        open_tags = [x[0] for x in stack]
+        flush()
+        open_tags = [x.tag for x in stack]
         if token[2]:
             if tag in open_tags:
                 del stack[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
             continue
         if tag in _CLOSES_P and open_tags[-1:] == ["p"] or open_tags[-1:] and open_tags[-1] in _SIBLINGS.get(tag, ()):
             stack.pop()
-        names = [next(filter(None, m), "").lower() for m in _NAMES.findall(token[4])]
-        words = {w for name in names for w in _WORDS.findall(name)}
-        aside = tag in _SIDE_TAGS or tag == "header" and "article" not in open_tags or bool(words & _SIDE_NAMES)
-        stack.append((tag, ".".join([tag, *sorted(words)]), aside))
+        stack.append(_Element(tag, token[4], open_tags))
     parts.append(html[at:])
-    yield from flush()
+    flush()
+    return [Block(tuple(x.label for x in path), text, any(x.beside or x.maybe_beside and 2 * x.size <= total for x in path), inside) for path, text, inside in found]
