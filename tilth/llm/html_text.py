@@ -2,9 +2,9 @@
 
 Pages of a host share a layout.  Their wrappers (see ``wrappers``) are merged
 within tasks first, then within salted groups and last by host, so a host with a
-third of all pages sends a few merged wrappers, not its pages.  The merged
-wrapper tells which element holds the articles; each page's text is what stands
-there, without what is marked as menu, advert, form, comment and the like.
+third of all pages sends a few merged wrappers, not its pages.  A page's text is all
+that it says, without what is marked as menu, advert, form, comment and the like,
+and without what the merged wrapper shows to be the same on all pages.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.llm.html_tree import Block, blocks
-from tilth.llm.wrappers import align, article_path, expression, page_wrapper
+from tilth.llm.html_tree import blocks
+from tilth.llm.wrappers import align, article_blocks, boilerplate, expression, page_wrapper
 from tilth.sources.tables import read_table
 
 _PARTIAL = "host string, salt int, wrapper string"
@@ -36,7 +36,7 @@ def _merged(hosts: dict[tuple[str, int], list]) -> pa.Table:
 
 
 def site_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host, wrapper, expression, article`` for every host, from all of its pages."""
+    """``host, expression, boilerplate`` for every host, from all of its pages."""
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,18 +53,11 @@ def site_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
 
     def describe(group: pa.Table) -> pa.Table:
         host, wrapper = group["host"][0].as_py(), reduce(align, map(json.loads, group["wrapper"].to_pylist()))
-        return pa.table({"host": [host], "expression": [expression(wrapper)], "article": [json.dumps(article_path(wrapper))]})
+        return pa.table({"host": [host], "expression": [expression(wrapper)], "boilerplate": [json.dumps(boilerplate(wrapper))]})
 
     rows = pages.select(_host(url_col).alias("host"), F.col(html_col).cast("string").alias("html"))
     partial = rows.mapInArrow(within_task, _PARTIAL).groupBy("host", "salt").applyInArrow(merge, _PARTIAL)
-    return partial.groupBy("host").applyInArrow(describe, "host string, expression string, article string")
-
-
-def article_text(page: list[Block], path: list[str]) -> str:
-    """The page's text at ``path``, or all of its text if there is none there."""
-    wanted = [b for b in page if not b.aside]
-    inside = [b for b in wanted if list(b.path[: len(path)]) == path]
-    return " ".join(b.text for b in inside or wanted)
+    return partial.groupBy("host").applyInArrow(describe, "host string, expression string, boilerplate string")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -76,14 +69,14 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [json.loads(x or "[]") for x in batch["article"].to_pylist()]
-            texts = [article_text(list(blocks(html or "")), path) for html, path in zip(batch["html"].to_pylist(), paths, strict=True)]
+            sites = {x.as_py(): json.loads(x.as_py() or "{}") for x in batch["boilerplate"].unique()}
+            texts = [" ".join(b.text for b in article_blocks(blocks(html or ""), sites[site])) for html, site in zip(batch["html"].to_pylist(), batch["boilerplate"].to_pylist(), strict=True)]
             lengths = pa.array([len(x) for x in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), lengths], names=["page_id", "url", "text", "n_chars"])
 
-    sites = site_wrappers(pages, url_col, html_col).select("host", "article")
+    sites = site_wrappers(pages, url_col, html_col).select("host", "boilerplate")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"), _host(url_col).alias("host"))
-    return rows.join(sites, "host", "left").select("page_id", "url", "html", "article").mapInArrow(each, "page_id long, url string, text string, n_chars long")
+    return rows.join(sites, "host", "left").select("page_id", "url", "html", "boilerplate").mapInArrow(each, "page_id long, url string, text string, n_chars long")
 
 
 def page_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,6 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     aside: bool
-    linked: int  # characters inside links
 
 
 class _Element:
@@ -67,7 +66,7 @@ def blocks(html: str) -> list[Block]:
     holds most of the page's text: then it wraps the page.
     """
     stack: list[_Element] = []
-    found: list[tuple[list[_Element], str, int]] = []
+    found: list[tuple[list[_Element], str]] = []
     parts: list[str] = []
     links = linked = at = total = 0
 
@@ -75,7 +74,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked, total
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append((stack.copy(), text, linked))
+            found.append((stack.copy(), text))
             size = max(len(text) - linked, 0)
             total += size
             for element in stack:
@@ -106,4 +105,4 @@ def blocks(html: str) -> list[Block]:
         stack.append(_Element(tag, token[4], open_tags))
     parts.append(html[at:])
     flush()
-    return [Block(tuple(x.label for x in path), text, any(x.beside or x.maybe_beside and 2 * x.size <= total for x in path), inside) for path, text, inside in found]
+    return [Block(tuple(x.label for x in path), text, any(x.beside or x.maybe_beside and 2 * x.size <= total for x in path)) for path, text in found]

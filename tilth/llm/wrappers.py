@@ -6,17 +6,32 @@ It starts as one page.  Aligning it with another page resolves each mismatch
 without unions: an element that only one side has becomes optional, and equal
 neighbours fold into a repeated group.  Wrappers of any two sets of pages merge
 in the same way, so they can be inferred in parallel.
+
+Each element also knows on how many pages it held text, on how many of these it was
+beside the article, and which texts it held on all of them.  From this follows what
+belongs to the site rather than to a page (see ``boilerplate``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 from tilth.llm.html_tree import Block
 
-#: An element: label, optional, repeated, own text, text beside the article, linked text (characters), inner elements.
-_LABEL, _OPTIONAL, _REPEATED, _TEXT, _ASIDE, _LINKED, _INSIDE = range(7)
+#: An element: label, optional, repeated, pages with own text, those where it is aside, texts on all of them, inner elements.
+_LABEL, _OPTIONAL, _REPEATED, _PAGES, _ASIDE, _FIXED, _INSIDE = range(7)
 _MAIN = {"article", "main"}
+#: A text belongs to the site if it is on every page that has its element, and these are so many at least.
+_SITE_PAGES = 10
+
+
+def _in_main(path: Iterable[str]) -> bool:
+    return any(label.split(".")[0] in _MAIN for label in path)
+
+
+def _digest(*parts: str) -> str:
+    return blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
 def page_wrapper(page: Iterable[Block]) -> list:
@@ -26,22 +41,30 @@ def page_wrapper(page: Iterable[Block]) -> list:
         level, new = top, False
         for depth, label in enumerate(block.path or ("body",)):
             if new or not level or level[-1][_LABEL] != label:
-                level.append([label, False, False, 0, 0, 0, []])
+                level.append([label, False, False, 0, 0, [], []])
                 new = True
             elif depth == len(block.path) - 1:
                 level[-1][_REPEATED] = True
             element = level[-1]
             level = element[_INSIDE]
-        element[_TEXT] += len(block.text)
-        element[_ASIDE] += len(block.text) * block.aside
-        element[_LINKED] += block.linked
+        element[_ASIDE] = int(block.aside and element[_ASIDE] == element[_PAGES])
+        element[_PAGES] = 1
+        if not block.aside and not _in_main(block.path):
+            element[_FIXED].append(_digest(block.text))
     return top
 
 
+def _common(a: list, b: list) -> list:
+    """Texts on all pages of both; an element without own text on one side has no say."""
+    if not a[_PAGES] or not b[_PAGES]:
+        return a[_FIXED] or b[_FIXED]
+    return sorted(set(a[_FIXED]).intersection(b[_FIXED]))
+
+
 def _join(a: list, b: list, repeated: bool = False) -> list:
     optional = a[_OPTIONAL] and b[_OPTIONAL] if repeated else a[_OPTIONAL] or b[_OPTIONAL]
-    sizes = [a[i] + b[i] for i in (_TEXT, _ASIDE, _LINKED)]
-    return [a[_LABEL], optional, repeated or a[_REPEATED] or b[_REPEATED], *sizes, align(a[_INSIDE], b[_INSIDE])]
+    pages, aside = (a[i] + b[i] for i in (_PAGES, _ASIDE))
+    return [a[_LABEL], optional, repeated or a[_REPEATED] or b[_REPEATED], pages, aside, _common(a, b), align(a[_INSIDE], b[_INSIDE])]
 
 
 def align(a: list, b: list) -> list:
@@ -76,32 +99,48 @@ def align(a: list, b: list) -> list:
 def expression(wrapper: list) -> str:
     """The wrapper in writing: ``#`` is a text slot; ``?``, ``+`` and ``*`` have their usual meaning."""
     return "".join(
-        f"(<{e[_LABEL]}>{'#' if e[_TEXT] else ''}{expression(e[_INSIDE])}</>)" + ("*" if e[_OPTIONAL] and e[_REPEATED] else "?" * e[_OPTIONAL] + "+" * e[_REPEATED])
+        f"(<{e[_LABEL]}>{'#' if e[_PAGES] else ''}{expression(e[_INSIDE])}</>)" + ("*" if e[_OPTIONAL] and e[_REPEATED] else "?" * e[_OPTIONAL] + "+" * e[_REPEATED])
         for e in wrapper
     )
 
 
-def _weight(element: list) -> int:
-    own = element[_TEXT] - element[_ASIDE] - element[_LINKED]
-    return max(own, 0) + sum(_weight(e) for e in element[_INSIDE])
+def _slots(wrapper: list, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], list]]:
+    for element in wrapper:
+        here = (*path, element[_LABEL])
+        if element[_PAGES]:
+            yield here, element
+        yield from _slots(element[_INSIDE], here)
 
 
-def article_path(wrapper: list) -> list[str]:
-    """Labels down to the element that holds the site's articles.
+def boilerplate(wrapper: list) -> dict[str, list[str]]:
+    """What a site's pages share: digests of ``fixed`` texts, and of paths mostly ``beside`` the article.
 
-    That is the outermost ``article`` or ``main`` with text of its own kind, or else
-    the innermost container with at least four fifths of the text around it.
+    Paths that are beside it on all pages are left out, as each page shows that itself.
+    """
+    fixed: set[str] = set()
+    votes: dict[tuple[str, ...], list[int]] = {}
+    for path, element in _slots(wrapper):
+        vote = votes.setdefault(path, [0, 0])
+        vote[0] += element[_PAGES]
+        vote[1] += element[_ASIDE]
+        if element[_PAGES] >= _SITE_PAGES:
+            fixed.update(_digest(*path, text) for text in element[_FIXED])
+    return {"fixed": sorted(fixed), "beside": sorted(_digest(*path) for path, (pages, aside) in votes.items() if pages < 2 * aside < 2 * pages)}
+
+
+def article_blocks(page: list[Block], site: dict[str, list[str]]) -> list[Block]:
+    """The page's blocks without those beside the article and those that belong to the site.
+
+    A page that would lose most of its text to the site keeps it: it is a copy of
+    others, or of a kind that only copies have.
     """
-    path: list[str] = []
-    level = wrapper
-    while level:
-        best = max(level, key=_weight)
-        if not _weight(best) or _weight(best) < 0.8 * sum(map(_weight, level)) and best[_LABEL].split(".")[0] not in _MAIN:
-            break
-        if not best[_INSIDE] and best[_LABEL].split(".")[0] not in _MAIN and path:
-            break
-        path.append(best[_LABEL])
-        if best[_LABEL].split(".")[0] in _MAIN or best[_TEXT] - best[_ASIDE] > 0.2 * _weight(best):
-            break
-        level = best[_INSIDE]
-    return path
+    wanted = [b for b in page if not b.aside]
+    if site.get("beside"):
+        beside = set(site["beside"])
+        wanted = [b for b in wanted if _digest(*b.path) not in beside] or wanted
+    if site.get("fixed"):
+        fixed = set(site["fixed"])
+        own = [b for b in wanted if _in_main(b.path) or _digest(*(b.path or ("body",)), _digest(b.text)) not in fixed]
+        if 2 * sum(len(b.text) for b in own) > sum(len(b.text) for b in wanted):
+            return own
+    return wanted
