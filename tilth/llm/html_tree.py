@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|iframe|object|svg|head|button)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(script|style|noscript|template|textarea|select|iframe|object|svg|title|button)(?![^\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/a-zA-Z][^>]*+(?:>|\Z)",
     re.S | re.I,
@@ -60,7 +60,7 @@ class _Element:
 def blocks(html: str) -> list[Block]:
     """All blocks of a page in order, with character references decoded and white space folded.
 
-    Comments, scripts, styles and form controls give none.  Unclosed tags end where
+    Comments, titles, scripts, styles and form controls give none.  Unclosed tags end where
     HTML ends them: a paragraph with the next block, a list item with the next item.
     A form, a header or a side name does not put an element beside the article if it
     holds most of the page's text: then it wraps the page.
