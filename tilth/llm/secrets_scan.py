@@ -53,7 +53,11 @@ def secret_spans(text: str, min_cost: float = 8.0) -> list[tuple[int, int, int]]
         known, words = sorted(found), None
         for match in _CONTEXT.finditer(text):
             start, end = match.span(match.lastindex)
-            if any(a < end and start < b for a, _, b in known):
+            inner = start + len(text[start:end].rstrip(_ENDS))
+            if any(a <= start and inner <= b for a, _, b in known):
+                continue
+            if any(a <= start < b for a, _, b in known):  # a secret by its form, which ends before the value does
+                found.append((start, 3, inner))
                 continue
             if words is None:  # plain words of the text are easy to guess
                 words = {w.lower() for w in map(_bare, text.split()) if w.isalpha() and len(w) > 2}
