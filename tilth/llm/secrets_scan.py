@@ -27,8 +27,8 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
-    r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|private_?key|access_?key|auth)\b[\"']?\s{0,9}(?:[:=]|\bis\b)\s{0,9}[\"']?([^\s\"'<>]{6,})"
-    r"|\bbearer\s{1,9}([^\s\"'<>]{6,})"
+    r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|private_?key|access_?key|auth)\b[\"']?\s{0,9}(?:[:=]|(\bis\b))\s{0,9}[\"']?([^\s\"'<>]{6,})"
+    r"|\b(bearer)\s{1,9}([^\s\"'<>]{6,})"
     r"|://[^\s/:@]{1,64}:([^\s/@]{6,})@",
     re.I | re.A,
 )
@@ -43,6 +43,13 @@ def _bare(word: str) -> str:
     return word.strip(_ENDS)
 
 
+def _plain_words(text: str, values: list[tuple[int, int]]) -> set[str]:
+    """Words of the text, which are easy to guess; ``values`` would be known by themselves and are left out."""
+    starts, ends = [0, *(end for _, end in values)], [*(start for start, _ in values), len(text)]
+    rest = " ".join(text[a:b] for a, b in zip(starts, ends, strict=True))
+    return {w.lower() for w in map(_bare, rest.split()) if w.isalpha() and len(w) > 2}
+
+
 def secret_spans(text: str, min_cost: float = 8.0) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in order, in code points; kinds count from 0 as in ``KINDS``."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -51,7 +58,8 @@ def secret_spans(text: str, min_cost: float = 8.0) -> list[tuple[int, int, int]]
     lowered = text.lower()
     if any(hint in lowered for hint in _HINTS):
         known, words = sorted(found), None
-        for match in _CONTEXT.finditer(text):
+        contexts = list(_CONTEXT.finditer(text))
+        for match in contexts:
             start, end = match.span(match.lastindex)
             inner = start + len(text[start:end].rstrip(_ENDS))
             if any(a <= start and inner <= b for a, _, b in known):
@@ -59,10 +67,11 @@ def secret_spans(text: str, min_cost: float = 8.0) -> list[tuple[int, int, int]]
             if any(a <= start < b for a, _, b in known):  # a secret by its form, which ends before the value does
                 found.append((start, 3, inner))
                 continue
-            if words is None:  # plain words of the text are easy to guess
-                words = {w.lower() for w in map(_bare, text.split()) if w.isalpha() and len(w) > 2}
-            value = text[start:end].rstrip(_ENDS)
-            if len(value) < 6 or value.isalpha() and value[1:].islower():  # an ordinary word, as in "the password is optional"
+            if words is None:
+                words = _plain_words(text, [m.span(m.lastindex) for m in contexts])
+            value = text[start:inner]
+            prose = match[1] or match[3]
+            if len(value) < 6 or prose and value.isalpha() and (value[1:].islower() or value.isupper()):  # an ordinary word, as in "the password is optional"
                 continue
             if len(value) > _WEIGHED or guess_cost(value, words) >= min_cost:
                 found.append((start, 3, start + len(value)))
