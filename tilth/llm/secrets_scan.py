@@ -34,8 +34,6 @@ _CONTEXT = re.compile(
 )
 #: Any context holds one of these, which is quicker to look for.
 _HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer", "://")
-#: Characters up to which a value is weighed; a longer one is beyond guessing.
-_WEIGHED = 256
 _ENDS = ".,;:!?)"
 
 
@@ -73,7 +71,7 @@ def secret_spans(text: str, min_cost: float = 8.0) -> list[tuple[int, int, int]]
             prose = match[1] or match[3]
             if len(value) < 6 or prose and value.isalpha() and (value[1:].islower() or value.isupper()):  # an ordinary word, as in "the password is optional"
                 continue
-            if len(value) > _WEIGHED or guess_cost(value, words) >= min_cost:
+            if guess_cost(value, words) >= min_cost:
                 found.append((start, 3, start + len(value)))
     return sorted(found)
 
