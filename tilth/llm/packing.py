@@ -34,7 +34,7 @@ def document_pieces(docs: DataFrame, size: int, tokenizer: str | None = None, ke
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text or ""), _END_TOKEN], "<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), _END_TOKEN], "<u4")
                 ends = range(len(ids) % size or size, len(ids) + 1, size)
                 for piece, end in enumerate(ends):
                     start = max(0, end - size)

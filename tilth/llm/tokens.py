@@ -29,11 +29,12 @@ def _byte_of_letter() -> dict[str, int]:
 def load_tokenizer(path: str) -> tiktoken.Encoding:
     """The vocabulary as a fast encoder; once per Python process.
 
-    Special tokens are left out, so their names in a text are ordinary text.
+    The file's added tokens are special: encode with ``allowed_special="all"`` to read
+    their names in a text as single ids, as the file means them.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {x["content"] for x in content.get("added_tokens", [])}
+    special = {x["content"]: x["id"] for x in content.get("added_tokens", [])}
     letters = _byte_of_letter()
     ranks = {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
