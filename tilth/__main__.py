@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import argparse
 
-from tilth.plans import cost_share, files, practices, quality, refresh, source_files, state, upsert, watershed
+from tilth.plans import adoption, cost_share, files, practices, quality, refresh, source_files, state, upsert, watershed
 from tilth.session import build_session
 from tilth.sources.csv_folder import read_export_folder
 from tilth.sources.tables import EXPORT_LINES, SOURCE_LINES, table_path
@@ -64,6 +64,13 @@ JOBS = {
     "watershed_cover_crop_upsert": upsert.watershed_cover_crop_upsert_job,
     "watershed_tillage_upsert": upsert.watershed_tillage_upsert_job,
     "adoption_trends": practices.adoption_trends_query,
+    "gap_free_adoption_series": adoption.gap_free_adoption_series_query,
+    "adoption_level_changes": adoption.adoption_level_changes_query,
+    "adoption_forecast": adoption.adoption_forecast_query,
+    "watershed_peers": adoption.watershed_peers_query,
+    "watershed_panel_history": practices.watershed_panel_history_job,
+    "cost_share_lead": cost_share.cost_share_lead_query,
+    "clean_cost_share_ledger": cost_share.clean_cost_share_ledger_job,
     "combined_practice_rows": practices.combined_practice_rows_job,
     "late_export_files": practices.late_export_files_query,
     "late_file_restatements": practices.late_file_restatements_query,

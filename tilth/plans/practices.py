@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.labels import CLASS_COLUMNS, CONSERVATION, HIGH_RESIDUE_MARK, NULL_CLASS_COLUMN, TILLAGE_LEVELS, clean_text, merge_crop, tillage_class
+from tilth.functions.labels import CLASS_COLUMNS, CONSERVATION, HIGH_RESIDUE_MARK, NULL_CLASS_COLUMN, TILLAGE_LEVELS, class_column_name, clean_text, merge_crop, tillage_class
 from tilth.functions.measures import MILLION, parse_number, percent_of, strict_mean, strict_sum
+from tilth.operators.ordering import sort_rows
 from tilth.plans.watershed import cover_crop_rows, tillage_rows
 from tilth.session import output_dir
 from tilth.sources.sinks import publish_table
@@ -14,6 +17,8 @@ from tilth.sources.tables import COVER_EXPORT_ROWS, EXPORT_ARRIVALS, TILLAGE_EXP
 from tilth.streaming.partials import merge_aggs, partial_aggs, strict_sum_of
 
 COMBINED_TABLE = "combined_practice_rows"
+HISTORY_TABLE = "watershed_panel_history"
+CELL_KEYS = ("ID_HUC8", "Year", "Crop", "Measure")
 
 
 def _class_in_any_case(label: Column) -> Column:
@@ -22,16 +27,27 @@ def _class_in_any_case(label: Column) -> Column:
     return F.when(label.contains(HIGH_RESIDUE_MARK), F.lit(CONSERVATION)).otherwise(named)
 
 
+def _watershed_code() -> Column:
+    """The trimmed code, with a lost leading zero put back."""
+    code = clean_text("huc8")
+    return F.when(code.rlike(r"^[0-9]{7}\z"), F.concat(F.lit("0"), code)).otherwise(code)
+
+
+def known_watersheds(cover: DataFrame, tillage: DataFrame) -> DataFrame:
+    """``ID_HUC8``: the well-formed watershed codes of the exports."""
+    codes = cover.select(_watershed_code().alias("ID_HUC8")).union(tillage.select(_watershed_code()))
+    return codes.where(F.col("ID_HUC8").rlike(r"^[0-9]{8}\z")).distinct()
+
+
 def combined_practice_rows(cover: DataFrame, tillage: DataFrame) -> DataFrame:
     """One row per export line of both practices, cleaned; copies of a line count once."""
 
     def cleaned(rows: DataFrame, practice: str, category: Column) -> DataFrame:
-        code = clean_text("huc8")
         return rows.dropDuplicates(["export_file", "line_no"]).select(
             F.lit(practice).alias("Practice"),
             F.col("export_file").alias("Export_File"),
             F.col("line_no").alias("Line_No"),
-            F.when(code.rlike(r"^[0-9]{7}\z"), F.concat(F.lit("0"), code)).otherwise(code).alias("ID_HUC8"),
+            _watershed_code().alias("ID_HUC8"),
             F.col("year").alias("Year"),
             merge_crop(F.initcap(clean_text("crop"))).alias("Crop"),
             category.alias("Category"),
@@ -43,11 +59,10 @@ def combined_practice_rows(cover: DataFrame, tillage: DataFrame) -> DataFrame:
     return cleaned(cover, "cover", F.initcap(clean_text("winter_cover"))).union(cleaned(tillage, "tillage", _class_in_any_case(clean_text("tillage_method"))))
 
 
-def adoption_trends(cover: DataFrame, tillage: DataFrame) -> DataFrame:
-    """First and last yearly share and its yearly change, per watershed and practice.
+def adoption_shares(cover: DataFrame, tillage: DataFrame) -> DataFrame:
+    """``huc8, practice, year, share``: yearly percent of cropland under cover crops and conservation tillage.
 
-    Each watershed's cropland counts once a year; the change is the slope of the
-    least-squares line of share on year, in percentage points.
+    Each watershed's cropland counts once a year; years without a share are left out.
     """
     conserved = tillage_rows(tillage).where(tillage_class("label") == CONSERVATION)
     kinds = (("Cover Crop", cover_crop_rows(cover)), ("Conservation Tillage", conserved))
@@ -55,7 +70,16 @@ def adoption_trends(cover: DataFrame, tillage: DataFrame) -> DataFrame:
         rows.groupBy("huc8", "year").agg(percent_of(strict_sum("area"), strict_mean("total")).alias("share")).select("*", F.lit(name).alias("practice"))
         for name, rows in kinds
     ]
-    shares = yearly[0].union(yearly[1]).where(F.col("share").isNotNull() & F.col("year").isNotNull())
+    return yearly[0].union(yearly[1]).where(F.col("share").isNotNull() & F.col("year").isNotNull())
+
+
+def adoption_trends(cover: DataFrame, tillage: DataFrame) -> DataFrame:
+    """First and last yearly share and its yearly change, per watershed and practice.
+
+    The change is the slope of the least-squares line of share on year, in percentage
+    points.
+    """
+    shares = adoption_shares(cover, tillage)
     return shares.groupBy(F.col("huc8").alias("ID_HUC8"), F.col("practice").alias("Practice")).agg(
         F.count(F.lit(1)).alias("Years"),
         F.min("year").alias("First_Year"),
@@ -87,6 +111,20 @@ def late_export_files(cover: DataFrame, tillage: DataFrame, arrivals: DataFrame)
     return late.select("Practice", "File_Name", "Exported_At", "Landed_At", days, "Rows", "Watersheds")
 
 
+def panel_cells(cover: DataFrame, tillage: DataFrame) -> DataFrame:
+    """Partial sums of area per export file and cell of the watershed panel that its rows feed."""
+    kinds = (
+        ("cover", cover_crop_rows(cover, keep=["export_file"]), F.lit("Acres_Cover_Crop")),
+        ("tillage", tillage_rows(tillage, keep=["export_file"]), class_column_name(tillage_class("label"))),
+    )
+    cell = [F.col("huc8").alias("ID_HUC8"), F.col("year").alias("Year"), F.col("crop").alias("Crop")]
+    parts = [
+        rows.groupBy(F.lit(name).alias("Practice"), F.col("export_file").alias("File_Name"), *cell, measure.alias("Measure")).agg(*partial_aggs(["area"]))
+        for name, rows, measure in kinds
+    ]
+    return parts[0].union(parts[1])
+
+
 def late_file_restatements(cover: DataFrame, tillage: DataFrame, late: DataFrame) -> DataFrame:
     """Acres of the watershed panel that late files feed, without and with those files.
 
@@ -94,19 +132,45 @@ def late_file_restatements(cover: DataFrame, tillage: DataFrame, late: DataFrame
     per file and panel cell before they meet the late files, and each value is put
     together from those partials, so the rows are read once.
     """
-    of_class = F.coalesce(*(F.when(tillage_class("label") == name, F.lit(column)) for name, column in CLASS_COLUMNS.items()), F.lit(NULL_CLASS_COLUMN))
-    kinds = (("cover", cover_crop_rows(cover, keep=["export_file"]), F.lit("Acres_Cover_Crop")), ("tillage", tillage_rows(tillage, keep=["export_file"]), of_class))
-    cell = [F.col("huc8").alias("ID_HUC8"), F.col("year").alias("Year"), F.col("crop").alias("Crop")]
-    keys = ["ID_HUC8", "Year", "Crop", "Measure"]
-    parts = [
-        rows.groupBy(F.lit(name).alias("Practice"), F.col("export_file").alias("File_Name"), *cell, measure.alias("Measure")).agg(*partial_aggs(["area"]))
-        for name, rows, measure in kinds
-    ]
-    marked = parts[0].union(parts[1]).join(late.select("Practice", "File_Name", F.lit(True).alias("late")), ["Practice", "File_Name"], "left")
-    by_time = marked.groupBy(*keys, F.coalesce("late", F.lit(False)).alias("late")).agg(*merge_aggs(["area"]))
+    marked = panel_cells(cover, tillage).join(late.select("Practice", "File_Name", F.lit(True).alias("late")), ["Practice", "File_Name"], "left")
+    by_time = marked.groupBy(*CELL_KEYS, F.coalesce("late", F.lit(False)).alias("late")).agg(*merge_aggs(["area"]))
     before = F.max(F.when(~F.col("late"), strict_sum_of("area"))).alias("Acres_Before")
-    whole = by_time.groupBy(*keys).agg(before, F.max("late").alias("late"), *merge_aggs(["area"]))
-    return whole.where("late").select(*keys, "Acres_Before", strict_sum_of("area").alias("Acres_After"))
+    whole = by_time.groupBy(*CELL_KEYS).agg(before, F.max("late").alias("late"), *merge_aggs(["area"]))
+    return whole.where("late").select(*CELL_KEYS, "Acres_Before", strict_sum_of("area").alias("Acres_After"))
+
+
+def watershed_panel_history(cover: DataFrame, tillage: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every value that a cell of the watershed panel has had, with the time it was current.
+
+    A file counts from its first landing on, or from the start if none is on record.
+    Files that land together make one version.  A version's value adds up the partials
+    of all landings so far, so the ordered step holds one row per cell and landing time.
+    """
+    landed = arrivals.groupBy(F.col("file_name").alias("File_Name")).agg(F.min("landed_at").alias("Valid_From"))
+    steps = panel_cells(cover, tillage).join(landed, "File_Name", "left").groupBy(*CELL_KEYS, "Valid_From").agg(*merge_aggs(["area"]))
+    in_time = Window.partitionBy(*CELL_KEYS).orderBy(F.asc_nulls_first("Valid_From"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(name).over(so_far) for name in ("n", "area_n", "area_s")}
+    known = steps.select(*CELL_KEYS, "Valid_From", F.lead("Valid_From").over(in_time).alias("Valid_To"), *(total.alias(name) for name, total in totals.items()))
+    return known.select(*CELL_KEYS, "Valid_From", "Valid_To", strict_sum_of("area").alias("Acres"))
+
+
+def panel_as_of(history: DataFrame, moment: datetime | None = None) -> DataFrame:
+    """The wide watershed panel as it was known at a moment, by default as it is now.
+
+    ``history`` is the output of :func:`watershed_panel_history`.  A column appears if
+    any cell had a value in it by then; absent cells are null.
+    """
+    if moment is None:
+        cells = history.where(F.col("Valid_To").isNull())
+    else:
+        at = F.lit(moment).cast("timestamp_ntz")
+        cells = history.where(F.coalesce(F.col("Valid_From") <= at, F.lit(True)) & F.coalesce(F.col("Valid_To") > at, F.lit(True)))
+    class_columns = sorted([*CLASS_COLUMNS.values(), NULL_CLASS_COLUMN])
+    if cells.where(F.col("Measure") == NULL_CLASS_COLUMN).isEmpty():
+        class_columns.remove(NULL_CLASS_COLUMN)
+    measures = [F.max(F.when(F.col("Measure") == name, F.col("Acres"))).alias(name) for name in ("Acres_Cover_Crop", *class_columns)]
+    return sort_rows(cells.groupBy("ID_HUC8", "Year", "Crop").agg(*measures), "ID_HUC8", "Year", "Crop")
 
 
 def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -130,3 +194,10 @@ def late_export_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_file_restatements_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_file_restatements(*_both(spark, tables_dir), late_export_files_query(spark, tables_dir))
+
+
+def watershed_panel_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work out the panel's history and replace the named table with it."""
+    path = output_dir(spark, HISTORY_TABLE)
+    publish_table(watershed_panel_history(*_both(spark, tables_dir), read_table(spark, tables_dir, EXPORT_ARRIVALS)), HISTORY_TABLE, path)
+    return spark.read.parquet(path)

@@ -39,6 +39,7 @@ from tilth.functions.labels import (
 )
 from tilth.functions.measures import MILLION, parse_number, percent_of, round2, strict_mean, strict_sum
 from tilth.operators.aggregate import collapse
+from tilth.operators.columns import select_range
 from tilth.operators.joins import null_safe_join
 from tilth.operators.ordering import sort_rows
 from tilth.operators.reshape import spread
@@ -305,7 +306,7 @@ def watershed_panel(cover: DataFrame, tillage: DataFrame) -> DataFrame:
         _panel_columns(has_null),
         check_duplicates=False,
     )
-    left = cover.select("ID_HUC8", "Year", "Crop", F.col("Cover_Crop_Acres").alias("Acres_Cover_Crop"))
+    left = select_range(cover, "ID_HUC8", "Cover_Crop_Acres").withColumnRenamed("Cover_Crop_Acres", "Acres_Cover_Crop")
     panel = null_safe_join(left, wide, "full", on=["ID_HUC8", "Year", "Crop"])
     return sort_rows(panel, "ID_HUC8", "Year", "Crop")
 
