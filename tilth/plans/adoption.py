@@ -81,8 +81,9 @@ def _level_starts(shares: Column) -> Column:
     def cuts(price: Column, unit: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), size), nothing, lambda best, end: longer(best, end, price, unit), lambda best: F.element_at(best, -1)["starts"])
 
-    # A series without spread gets a unit of one: all its costs are zero.
-    unit = _let(spread(shares) + price, lambda whole: F.when(whole > 0, whole * 1e-9).otherwise(F.lit(1.0)))
+    # The second part is above what rounding leaves of a series without spread.
+    unit = (spread(shares) + price) * 1e-9 + _total(F.transform(shares, lambda x: x * x)) * 1e-24
+    unit = F.coalesce(F.nullif(unit, F.lit(0.0)), F.lit(1.0))
     return _let(price, lambda price: _let(unit, lambda unit: cuts(price, unit)))
 
 
