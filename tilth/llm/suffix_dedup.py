@@ -72,8 +72,24 @@ class _Fragments:
         return self.ranges(self.first, self.last + length) if len(self.first) else np.zeros(0, np.uint64)
 
 
-def _judge_fragments(sent: np.ndarray, crowd: int) -> np.ndarray:
-    """What each fragment's chunk has to know or do, from all fragments of the same pieces."""
+class _Different:
+    """The different fragments of a chunk: ``first`` of each, its ``copies``, and every fragment's ``number`` among them."""
+
+    def __init__(self, texts: list[_Fragments], length: int) -> None:
+        piece = np.concatenate([np.zeros(0, np.uint64), *(t.piece.astype(np.uint64) for t in texts)])
+        content = np.concatenate([np.zeros(0, np.uint64), *(t.contents(length) for t in texts)])
+        order = np.lexsort((content, piece))
+        new = np.ones(len(order), bool)
+        new[1:] = (piece[order][1:] != piece[order][:-1]) | (content[order][1:] != content[order][:-1])
+        self.number = np.empty(len(order), np.int64)
+        self.number[order] = np.cumsum(new) - 1
+        self.first, self.copies = order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
+        self.sent = np.zeros(len(self.first), _FRAGMENT)
+        self.sent["piece"], self.sent["content"], self.sent["number"] = piece[self.first], content[self.first], np.arange(len(self.first))
+
+
+def _judge_fragments(sent: np.ndarray, held: np.ndarray, crowd: int) -> np.ndarray:
+    """What each fragment's chunk has to know or do, from all fragments of the same pieces and how often a chunk holds each."""
     verdict = np.zeros(len(sent), np.uint8)
     if not len(sent):
         return verdict
@@ -82,7 +98,7 @@ def _judge_fragments(sent: np.ndarray, crowd: int) -> np.ndarray:
     new_piece = np.concatenate([[True], piece[1:] != piece[:-1]])
     new_text = new_piece | np.concatenate([[True], content[1:] != content[:-1]])
     of_piece, of_text = np.cumsum(new_piece) - 1, np.cumsum(new_text) - 1
-    copies = np.bincount(of_text)[of_text]
+    copies = np.bincount(of_text, weights=held[order])[of_text]
     different = np.bincount(of_piece, weights=new_text)[of_piece]
     found = np.where(copies > 1, _WHOLE, 0)
     found |= np.where(new_text & (different > 1), np.where(different > crowd, _SEND_HASHES, _SEND_TEXT), 0)
@@ -130,20 +146,14 @@ def suffix_dedup(docs: DataFrame, length: int = 400, crowd: int = 500, id_col: s
     parts = exchange.chunked(docs, id_col, text_col, chunks)
 
     def fragments(chunk: pa.Table) -> pa.Table:
-        found, number = [], 0
-        for _, text in exchange.documents(chunk):
-            own = _Fragments(text, length)
-            sent = np.zeros(len(own.first), _FRAGMENT)
-            sent["piece"], sent["content"] = own.piece, own.contents(length)
-            sent["number"] = number + np.arange(len(sent))
-            number += len(sent)
-            found.append(sent)
-        keys = np.concatenate(found)
-        return exchange.messages(chunk["chunk"][0].as_py(), exchange.shard_of(keys["piece"], chunks), chunks, keys)
+        # A passage that many documents share costs a record for each chunk, not for each document.
+        own = _Different([_Fragments(text, length) for _, text in exchange.documents(chunk)], length)
+        targets = exchange.shard_of(own.sent["piece"], chunks)
+        return exchange.messages(chunk["chunk"][0].as_py(), targets, chunks, own.sent, np.minimum(own.copies, 2).astype(np.uint8))
 
     def judge(asked: pa.Table) -> pa.Table:
-        sent, _, which, origins = exchange.unpack(asked, _FRAGMENT)
-        verdict = _judge_fragments(sent, crowd)
+        sent, held, which, origins = exchange.unpack(asked, _FRAGMENT)
+        verdict = _judge_fragments(sent, held, crowd)
         told = verdict > 0
         own = np.array(origins, np.int32)[which]
         return exchange.messages(asked["target"][0].as_py(), own[told], chunks, sent["number"][told], verdict[told], _VERDICTS)
@@ -158,13 +168,15 @@ def suffix_dedup(docs: DataFrame, length: int = 400, crowd: int = 500, id_col: s
         if not heard.num_rows or not chunk.num_rows:
             return exchange.no_messages()
         texts = [_Fragments(text, length) for _, text in exchange.documents(chunk)]
-        verdict = verdicts(heard, sum(len(t.first) for t in texts))
+        different = _Different(texts, length)
+        verdict = np.zeros(len(different.number), np.uint8)  # of the first of equal fragments
+        verdict[different.first] = verdicts(heard, len(different.first))
         at, sent, bodies, hashes = 0, [], [], []
         for own in texts:
             mine = verdict[at : at + len(own.first)]
             for i in np.flatnonzero(mine & _SEND_TEXT):
                 body = own.text[own.first[i] : own.last[i] + length]
-                sent.append((own.piece[i], at + i, len(body)))
+                sent.append((own.piece[i], different.number[at + i], len(body)))
                 bodies.append(body)
             for i in np.flatnonzero(mine & _SEND_HASHES):
                 starts = np.arange(own.first[i], own.last[i] + 1)
@@ -203,8 +215,11 @@ def suffix_dedup(docs: DataFrame, length: int = 400, crowd: int = 500, id_col: s
     def remove(chunk: pa.Table, heard: pa.Table) -> pa.Table:
         rows = list(exchange.documents(chunk)) if chunk.num_rows else []
         texts = [_Fragments(text, length) for _, text in rows]
-        verdict = verdicts(heard, sum(len(t.first) for t in texts))
-        runs = np.sort(exchange.unpack(exchange.of_kind(heard, _RUNS), _RUN)[0], order="number")
+        different = _Different(texts, length)
+        verdict = verdicts(heard, len(different.first))[different.number]
+        runs = exchange.unpack(exchange.of_kind(heard, _RUNS), _RUN)[0].copy()
+        runs["number"] = different.first[runs["number"]]  # of equal fragments all windows go anyway
+        runs = np.sort(runs, order="number")
         hashes = exchange.unpack(exchange.of_kind(heard, _HASHES), np.uint64)[0]
         out, at = [], 0
         for (doc_id, text), own in zip(rows, texts, strict=True):
