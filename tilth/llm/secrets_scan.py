@@ -4,20 +4,22 @@ Three forms are always secrets: values assigned to credential names, cloud acces
 keys, and long runs of lower-case hex digits.  Beyond them, values in any other
 credential context (``pwd: ...``, ``passphrase is ...``, ``user:...@host``) are
 secrets if they would take at least ``10 ** min_cost`` guesses (see
-``guess_cost``), so placeholders and plain words are left alone.
+``guess_cost``), so placeholders and plain words are left alone.  What counts as a
+plain word comes from the corpus: the more documents hold a word outside of any
+credential context, the earlier it is tried.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.llm.guess_cost import guess_cost
+from tilth.llm.guess_cost import LONGEST_WORD, RANKS, guess_cost
 from tilth.sources.tables import read_table
 
 RESULT = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
@@ -48,7 +50,24 @@ def _plain_words(text: str, values: list[tuple[int, int]]) -> set[str]:
     return {w.lower() for w in map(_bare, rest.split()) if w.isalpha() and len(w) > 2}
 
 
-def secret_spans(text: str, min_cost: float = 8.0) -> list[tuple[int, int, int]]:
+def common_words(docs: DataFrame, least_share: float = 1e-4, least_docs: int = 3, text_col: str = "text") -> dict[str, int]:
+    """Words of the corpus with their ranks, after those that people put into passwords.
+
+    A word counts if at least ``least_docs`` documents and ``least_share`` of all hold
+    it.  The share bounds the list at any size of the corpus: at 1/10,000 it has at most
+    10,000 times as many words as a document has on average.  What follows a credential
+    name is left out, so that a password in many copies of a text stays unknown.
+    """
+    context = r"(?i)(?:pass|pwd|secret|token|key|credential|auth|bearer)[a-z_]{0,9}[\"']?(?:\s{0,9}[:=]|\s{1,9}is\s|\s)\s{0,9}[^\s]++|://[^\s]++"
+    text = F.lower(F.regexp_replace(F.col(text_col).cast("string"), context, " "))
+    words = docs.select(F.explode(F.array_distinct(F.split(text, r"[^\p{L}]+"))).alias("word"))
+    counts = words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    frequent = counts.where(F.col("docs") >= max(least_docs, least_share * docs.count()))
+    ranked = sorted(((-r.docs, r.word) for r in frequent.collect()))
+    return {word: rank for rank, (_, word) in enumerate(ranked, len(RANKS) + 1)} | RANKS
+
+
+def secret_spans(text: str, min_cost: float = 8.0, ranks: Mapping[str, int] = RANKS) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in order, in code points; kinds count from 0 as in ``KINDS``."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
@@ -71,7 +90,7 @@ def secret_spans(text: str, min_cost: float = 8.0) -> list[tuple[int, int, int]]
             prose = match[1] or match[3]
             if len(value) < 6 or prose and value.isalpha() and (value[1:].islower() or value.isupper()):  # an ordinary word, as in "the password is optional"
                 continue
-            if guess_cost(value, words) >= min_cost:
+            if guess_cost(value, words, ranks) >= min_cost:
                 found.append((start, 3, start + len(value)))
     return sorted(found)
 
@@ -85,10 +104,11 @@ def find_secrets(docs: DataFrame, min_cost: float = 8.0, id_col: str = "doc_id",
 
     A null text is empty.  Repeated rows are scanned each; other columns are ignored.
     """
+    ranks = common_words(docs, text_col=text_col)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [secret_spans(x or "", min_cost) for x in batch.column(1).to_pylist()]
+            spans = [secret_spans(x or "", min_cost, ranks) for x in batch.column(1).to_pylist()]
             counts = [pa.array([sum(s[1] == kind for s in own) for own in spans], pa.int64()) for kind in range(3)]
             digests = [hashlib.sha256(_written([s for s in own if s[1] < 3]).encode()).hexdigest() for own in spans]
             names = [x.split()[0] for x in RESULT.split(", ")]
@@ -100,10 +120,11 @@ def find_secrets(docs: DataFrame, min_cost: float = 8.0, id_col: str = "doc_id",
 
 def redact_secrets(docs: DataFrame, min_cost: float = 8.0, mark: str = "[secret]", text_col: str = "text") -> DataFrame:
     """The same rows and columns, with every secret in the text replaced by ``mark``."""
+    ranks = common_words(docs, text_col=text_col)
 
     def clean(text: str | None) -> str | None:
         out, at = [], 0
-        for start, _, end in secret_spans(text or "", min_cost):
+        for start, _, end in secret_spans(text or "", min_cost, ranks):
             if start >= at:
                 out += [text[at:start], mark]
             at = max(at, end)
