@@ -2,6 +2,10 @@
 
 Each stage takes what the one before kept.  All but the last return documents
 with the columns that they came with.
+
+A null text counts as empty: quality rules drop it, like any short text.  Repeated
+rows are near duplicates of each other, so one stays; rows without an id cannot be
+named as copies and all stay.  An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -41,8 +45,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs what is left into training sequences."""
-    return pack_documents(docs)
+    """Packs what is left into training sequences, each piece with its token ids."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
