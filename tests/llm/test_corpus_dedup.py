@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tilth.llm.simhash import fingerprint, one_per_group, simhash_groups
+from tilth.llm.simhash import fingerprint, one_per_group, segments, simhash_groups
 from tilth.llm.substring_dedup import substring_dedup
 from tilth.llm.suffix_dedup import suffix_dedup
 from tilth.llm.suffixes import repeated_starts
@@ -76,7 +76,8 @@ def _plain_fingerprint(text: str) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def test_simhash_groups_are_components_within_two_bits(spark):
+@pytest.mark.parametrize(("bits", "crowd"), [(2, 256), (2, 1), (3, 256), (3, 1), (6, 256)])
+def test_simhash_groups_are_components_within_the_distance(spark, bits, crowd):
     pick = random.Random(4)
     base = [pick.choice("the of and red tree ÉTÉ Stone river".split()) + str(pick.randint(0, 9)) for _ in range(150)]
     rows = []
@@ -93,17 +94,24 @@ def test_simhash_groups_are_components_within_two_bits(spark):
         changed = False
         for a in prints:
             for b in prints:
-                if groups[a] < groups[b] and (prints[a] ^ prints[b]).bit_count() <= 2:
+                if groups[a] < groups[b] and (prints[a] ^ prints[b]).bit_count() <= bits:
                     groups[b], changed = groups[a], True
     docs = spark.createDataFrame(rows, SCHEMA)
-    got = simhash_groups(docs).collect()
+    got = simhash_groups(docs, max_bits=bits, crowd=crowd).collect()
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in got} == {d: (f"{prints[d]:016x}", groups[d]) for d in prints}
-    kept = one_per_group(docs.union(docs.where("doc_id = 3")))
+    kept = one_per_group(docs.union(docs.where("doc_id = 3")), max_bits=bits)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
     assert fingerprint(b"") == 0
 
 
+@pytest.mark.parametrize("bits", range(1, 8))
+def test_near_fingerprints_are_near_in_a_segment(bits):
+    parts = segments(bits)
+    assert [first for first, _, _ in parts] == [0, *(end for _, end, _ in parts[:-1])] and parts[-1][1] == 64
+    assert sum(radius + 1 for _, _, radius in parts) > bits and max(radius for _, _, radius in parts) <= 1
+
+
 def test_empty_tables_give_empty_results(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     for operator in (substring_dedup, suffix_dedup, simhash_groups):

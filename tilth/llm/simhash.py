@@ -2,16 +2,19 @@
 
 A fingerprint has one bit for each bit of the XXH64 hashes of a text's word
 shingles, set where more than half of the hashes have it.  Documents are linked
-if their fingerprints differ in at most two bits, and groups are the connected
-components of these links.
-
-Links are found by multi-index hashing.  A fingerprint is cut into two segments
-of 32 bits, and within each segment the ball of radius one (the segment itself
-and each flip of one bit) is looked up, beside the other segment as it is.  Two
-fingerprints that differ in two bits meet where each has flipped one of them.
-Because the lookup key holds both segments, at most 65 different fingerprints
-can share a key, however many near copies there are; plain segment tables would
-compare all copies that share a half.
+if their fingerprints differ in at most ``max_bits`` bits, and groups are the
+connected components of these links.
+
+Links are found by multi-index hashing.  Fingerprints are cut into segments, and
+each segment has a table of its values.  Two fingerprints that are near each other
+are very near in at least one segment, so each fingerprint looks up the ball of
+radius one (or zero) around each of its segments, and the distance over all bits
+is computed for whatever it meets there.
+
+Thousands of near copies can share a segment, and comparing them all would take
+time that grows with their square.  Slots that more than ``crowd`` fingerprints look
+up are therefore left out, and their fingerprints are linked through balls around
+the whole fingerprint, where only a bounded number can meet.  No link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -61,18 +64,68 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
     return rows.mapInArrow(each, "doc_id long, fingerprint long")
 
 
-def fingerprint_links(distinct: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect all different fingerprints within ``MAX_BITS`` bits."""
-    value = F.col("fingerprint")
-    high = [value.bitwiseXOR(F.lit(1 << i if i < 63 else -(1 << 63))) for i in range(32, 64)]
-    low = [value.bitwiseXOR(F.lit(1 << i)) for i in range(32)]
-    keys = distinct.select("fingerprint", F.explode(F.array(value, *high, *low)).alias("key"))
-    met = keys.groupBy("key").agg(F.collect_set("fingerprint").alias("all")).where(F.size("all") > 1)
-    pairs = met.select(F.array_min("all").alias("a"), F.explode("all").alias("b")).where("a <> b").distinct()
-    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
+def segments(max_bits: int) -> list[tuple[int, int, int]]:
+    """First bit, end and radius of each segment.
 
+    Fingerprints that are farther apart than the radius in every segment differ in
+    more than ``max_bits`` bits, as the radii plus one add up to more than that.
+    """
+    count = max(2, (max_bits + 2) // 2)
+    edges = [64 * i // count for i in range(count + 1)]
+    return [(edges[i], edges[i + 1], int(i < max_bits + 1 - count)) for i in range(count)]
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _segment_value(first: int, end: int) -> Column:
+    mask = (1 << end) - (1 << first)
+    return F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
 
-def simhash_groups(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def _slots(segment: int, first: int, end: int, radius: int) -> Column:
+    """The slots that a fingerprint looks up in the table of one segment."""
+    value = _segment_value(first, end)
+    # Of two values that differ in one bit, the one without it looks the other up.
+    near = F.transform(F.sequence(F.lit(first), F.lit(end - 1)), lambda place: value.bitwiseOR(_bit(place)))
+    slots = F.array_distinct(F.concat(F.array(value), near)) if radius else F.array(value)
+    return F.transform(slots, lambda slot: F.struct(F.lit(segment).alias("segment"), slot.alias("slot")))
+
+
+def _whole_ball_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links that connect all fingerprints within ``max_bits`` bits, by their balls of half that radius.
+
+    At most a ball's worth of fingerprints meets at a key: 65 for two bits, 2081 for four.
+    """
+    shell = prints.select("fingerprint", F.col("fingerprint").alias("key"), F.lit(0).alias("flips"), F.lit(0).alias("next"))
+    ball = shell
+    for flips in range(1, (max_bits + 1) // 2 + 1):
+        shell = shell.where("next < 64").select("fingerprint", "key", F.explode(F.sequence("next", F.lit(63))).alias("place"))
+        shell = shell.select("fingerprint", F.col("key").bitwiseXOR(_bit(F.col("place"))).alias("key"), F.lit(flips).alias("flips"), (F.col("place") + 1).alias("next"))
+        ball = ball.union(shell)
+    # Whatever meets a fingerprint of the inner half is within reach of it.
+    inner = F.min(F.when(F.col("flips") <= max_bits // 2, F.col("fingerprint")))
+    met = ball.groupBy("key").agg(inner.alias("a"), F.collect_set("fingerprint").alias("all")).where(F.size("all") > 1)
+    return met.select("a", F.explode("all").alias("b")).where("a <> b")
+
+
+def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, crowd: int = 256) -> DataFrame:
+    """Links ``a, b`` that connect all different fingerprints within ``max_bits`` bits."""
+    parts = segments(max_bits)
+    own = F.array(*(F.struct(F.lit(i).alias("segment"), _segment_value(first, end).alias("slot")) for i, (first, end, _) in enumerate(parts)))
+    table = distinct.select(F.col("fingerprint").alias("b"), F.inline(own))
+    balls = [_slots(i, first, end, radius) for i, (first, end, radius) in enumerate(parts)]
+    lookups = distinct.select(F.col("fingerprint").alias("a"), F.inline(F.concat(*balls)))
+
+    crowded = settle(lookups.groupBy("segment", "slot").count().where(F.col("count") > crowd).select("segment", "slot"))
+    met = lookups.join(table.join(crowded, ["segment", "slot"], "left_anti"), ["segment", "slot"])
+    near = met.where("a <> b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
+    rest = lookups.join(crowded, ["segment", "slot"], "left_semi").select(F.col("a").alias("fingerprint")).distinct()
+    return near.union(_whole_ball_links(rest, max_bits)).distinct()
+
+
+def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS, crowd: int = 256, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row, repeated rows included.
 
     ``component_id`` is the smallest id in the document's group, its own if nothing
@@ -80,8 +133,10 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", te
     other.  A null id never names a group, unless no row of the group has an id.
     """
     rows = settle(fingerprints(docs, shingle, id_col, text_col))
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = components(fingerprint_links(distinct))
+    # A set number of partitions: each fingerprint grows into many lookups, so small ones must not be merged.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = settle(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).repartition(tasks, "fingerprint"))
+    roots = components(fingerprint_links(distinct, max_bits, crowd))
     named = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
     named = named.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -89,13 +144,13 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", te
     return rows.join(of_print, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def one_per_group(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
     Of several rows with that id one stays.  Rows without an id cannot be named as
     copies and stay.
     """
-    groups = settle(simhash_groups(docs, shingle, id_col, text_col).where(F.col("doc_id").isNotNull()))
+    groups = settle(simhash_groups(docs, shingle, max_bits, id_col=id_col, text_col=text_col).where(F.col("doc_id").isNotNull()))
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
     repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(id_col)).count().where("count > 1").select(id_col)
     once = docs.join(copies.union(repeated), id_col, "left_anti").select(docs.columns)
