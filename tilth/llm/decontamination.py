@@ -36,39 +36,66 @@ def _seeds(text: bytes, min_match: int) -> tuple[np.ndarray, int]:
     return word_ranges(words).windows(min_match), len(words)
 
 
-def tiles(places: np.ndarray, items: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles ``(document place, item place, words)`` from the places of equal windows.
+def matching_runs(places: np.ndarray, seeds: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Longest runs of equal windows: first place in the document and in the item, and windows.
 
-    Equal windows that follow each other on both sides make one longer match.  Of
-    equally long matches the first in the document wins, then the first in the item.
+    ``seeds`` are the document's windows at ``places``, ``item`` all windows of the item.
+    The item is read window by window, so places that match often, as in a text that
+    repeats one word, are never held as pairs, only as the runs that they form.
+    """
+    order = np.lexsort((places, seeds))
+    places, seeds = places[order].astype(np.int64), seeds[order]
+    firsts, ends = np.searchsorted(seeds, item), np.searchsorted(seeds, item, "right")
+    last, sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    runs = []
+    for to in range(len(item) + 1):
+        here = places[firsts[to] : ends[to]] if to < len(item) else np.zeros(0, np.int64)
+        at = np.searchsorted(last, here - 1)
+        goes_on = np.zeros(len(here), bool)
+        goes_on[at < len(last)] = last[at[at < len(last)]] == here[at < len(last)] - 1
+        over = np.ones(len(last), bool)
+        over[at[goes_on]] = False
+        runs.append(np.stack([last[over] - sizes[over] + 1, to - sizes[over], sizes[over]]))
+        grown = np.ones(len(here), np.int64)
+        grown[goes_on] += sizes[at[goes_on]]
+        last, sizes = here, grown
+    return tuple(np.concatenate(runs, axis=1))
+
+
+def tiles(i: np.ndarray, j: np.ndarray, windows: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles ``(document place, item place, words)`` from runs of equal windows.
+
+    Of equally long matches the first in the document wins, then the first in the item.
     """
     found = []
-    order = np.lexsort((places, places - items))
-    i, j = places[order].astype(np.int64), items[order].astype(np.int64)
     while len(i):
-        breaks = np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)) + 1
-        firsts, ends = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(i)]])
-        best = np.lexsort((j[firsts], i[firsts], firsts - ends))[0]
-        at, to, size = int(i[firsts[best]]), int(j[firsts[best]]), int(ends[best] - firsts[best]) + min_match - 1
+        longest = np.flatnonzero(windows == windows.max())
+        best = longest[np.lexsort((j[longest], i[longest]))[0]]
+        at, to, size = int(i[best]), int(j[best]), int(windows[best]) + min_match - 1
         found.append((at, to, size))
-        free = ((i + min_match <= at) | (i >= at + size)) & ((j + min_match <= to) | (j >= to + size))
-        i, j = i[free], j[free]
+        # The tile cuts up to two gaps into each run, one for its words on either side.
+        gaps = [(np.clip(x - min_match + 1 - own, 0, windows), np.clip(x + size - own, 0, windows)) for x, own in ((at, i), (to, j))]
+        (a, a_end), (b, b_end) = gaps
+        swap = b < a
+        a, b, a_end, b_end = np.where(swap, b, a), np.where(swap, a, b), np.where(swap, b_end, a_end), np.where(swap, a_end, b_end)
+        begin = np.concatenate([np.zeros_like(a), a_end, np.maximum(a_end, b_end)])
+        left = np.concatenate([a, b, windows]) - begin
+        i, j, windows = (np.tile(i, 3) + begin)[left > 0], (np.tile(j, 3) + begin)[left > 0], left[left > 0]
     return found
 
 
-def _benchmark_seeds(benchmark: DataFrame, min_match: int, item_col: str, text_col: str) -> DataFrame:
+def _benchmark_items(benchmark: DataFrame, min_match: int, item_col: str, text_col: str) -> DataFrame:
+    """Each different item once, with the hashes of all its windows in order."""
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                seeds, words = _seeds(text or b"", min_match)
-                n = len(seeds)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([item] * n, pa.int64()), pa.array([words] * n, pa.int64()), pa.array(np.arange(n)), pa.array(seeds.view(np.int64))],
-                    names=["item_id", "item_words", "item_place", "seed"],
-                )
+            found = [_seeds(text or b"", min_match) for text in batch.column(2).cast(pa.binary()).to_pylist()]
+            windows = pa.array([seeds.view(np.int64) for seeds, _ in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([n for _, n in found], pa.int64()), windows], names=["item_key", "item_id", "item_words", "windows"])
 
-    rows = benchmark.select(F.col(item_col).cast("long"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(each, "item_id long, item_words long, item_place long, seed long").distinct()
+    item, text = F.col(item_col).cast("long"), F.col(text_col).cast("string")
+    rows = benchmark.select(F.xxhash64(item, text).alias("item_key"), item.alias("item_id"), text.alias("text")).dropDuplicates(["item_key"])
+    return rows.mapInArrow(each, "item_key long, item_id long, item_words long, windows array<long>")
 
 
 def contaminated_documents(
@@ -87,7 +114,8 @@ def contaminated_documents(
     Documents that share an id are told apart by their texts and reported once per
     item, with the best cover.  Clean documents give no rows.
     """
-    seeds = settle(_benchmark_seeds(benchmark, min_match, item_col, item_text_col))
+    items = settle(_benchmark_items(benchmark, min_match, item_col, item_text_col))
+    seeds = items.select("item_key", "item_words", F.explode(F.array_distinct("windows")).alias("seed"))
     slots = seeds.select(F.col("seed").bitwiseAND(F.lit(BITMAP_BITS - 1)).cast("int").alias("slot")).distinct()
     bitmap = np.zeros(BITMAP_BITS, bool)
     bitmap[slots.toArrow()["slot"].to_numpy()] = True
@@ -111,18 +139,20 @@ def contaminated_documents(
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             covered = []
-            for pairs in batch["pairs"]:
-                own = pa.RecordBatch.from_struct_array(pairs.values)
-                covered.append(sum(x[2] for x in tiles(own["place"].to_numpy(), own["item_place"].to_numpy(), min_match)))
+            for matches, item in zip(batch["matches"], batch["windows"], strict=True):
+                own = pa.RecordBatch.from_struct_array(matches.values)
+                runs = matching_runs(own["place"].to_numpy(), own["seed"].to_numpy(), item.values.to_numpy())
+                covered.append(sum(size for _, _, size in tiles(*runs, min_match)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], batch["item_words"], pa.array(covered, pa.int64())], names=["doc_id", "item_id", "item_words", "covered_words"])
 
     text = F.col(text_col).cast("string")
     found = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     found = found.mapInArrow(windows, "doc_id long, text_key long, place long, seed long").join(seeds, "seed").distinct()
-    grouped = found.groupBy("doc_id", "text_key", "item_id", "item_words").agg(F.collect_list(F.struct("place", "item_place")).alias("pairs"))
+    grouped = found.groupBy("doc_id", "text_key", "item_key", "item_words").agg(F.collect_list(F.struct("place", "seed")).alias("matches"))
     enough = F.col("item_words") * min_covered
-    possible = grouped.where(F.size("pairs") * min_match >= enough)  # each window covers so many words at most
-    covered = possible.select("doc_id", "item_id", "item_words", "pairs").mapInArrow(tile, RESULT)
+    possible = grouped.where(F.size("matches") * min_match >= enough)  # each window covers so many words at most
+    both = possible.drop("item_words").join(items, "item_key").select("doc_id", "item_id", "item_words", "matches", "windows")
+    covered = both.mapInArrow(tile, RESULT)
     return covered.where(F.col("covered_words") >= enough).groupBy("doc_id", "item_id", "item_words").agg(F.max("covered_words").alias("covered_words"))
 
 
