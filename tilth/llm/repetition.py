@@ -34,18 +34,19 @@ def longest_repeats(words: np.ndarray) -> np.ndarray:
     n = len(words)
     if n < 2:
         return np.zeros(n, np.int64)
-    ranks = [np.unique(words, return_inverse=True)[1]]
+    number = lambda keys: np.unique(keys, return_inverse=True)[1].astype(np.int32)  # all levels are kept, so they are kept small
+    ranks = [number(words)]
     span = 1
     while ranks[-1].max() < n - 1:  # ranks of the substrings of 1, 2, 4, ... words
         after = np.zeros(n, np.int64)
         after[: n - span] = ranks[-1][span:] + 1
-        ranks.append(np.unique(ranks[-1] * (n + 1) + after, return_inverse=True)[1])
+        ranks.append(number(ranks[-1].astype(np.int64) * (n + 1) + after))
         span *= 2
     suffixes = np.argsort(ranks[-1])
     a, b = suffixes[:-1].copy(), suffixes[1:].copy()
     common = np.zeros(n - 1, np.int64)
     for level in range(len(ranks) - 1, -1, -1):
-        rank = np.append(ranks[level], [-1])
+        rank = np.append(ranks.pop(), np.int32(-1))
         same = (rank[np.minimum(a, n)] == rank[np.minimum(b, n)]) & (a < n) & (b < n)
         common[same] += 1 << level
         a[same] += 1 << level
