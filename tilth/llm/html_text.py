@@ -2,7 +2,9 @@
 
 Pages of a host share a layout.  Their wrappers (see ``wrappers``) are merged
 within tasks first, then within salted groups and last by host, so a host with a
-third of all pages sends a few merged wrappers, not its pages.  A page's text is all
+third of all pages sends a few merged wrappers, not its pages.  What they say about
+each host is written as a table first, so that Spark knows its size when it joins the
+pages with it and leaves them in place where the table is small.  A page's text is all
 that it says, without what is marked as menu, advert, form, comment and the like,
 and without what the merged wrapper shows to be the same on all pages.
 """
@@ -10,6 +12,7 @@ and without what the merged wrapper shows to be the same on all pages.
 from __future__ import annotations
 
 import json
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import reduce
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tilth.llm.html_tree import blocks
 from tilth.llm.wrappers import align, article_blocks, boilerplate, expression, page_wrapper
+from tilth.session import shared_dir
 from tilth.sources.tables import read_table
 
 _PARTIAL = "host string, salt int, wrapper string"
@@ -74,7 +78,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             lengths = pa.array([len(x) for x in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), lengths], names=["page_id", "url", "text", "n_chars"])
 
-    sites = site_wrappers(pages, url_col, html_col).select("host", "boilerplate")
+    spark = pages.sparkSession
+    path = f"{shared_dir(spark)}/site-wrappers-{uuid.uuid4().hex}"
+    site_wrappers(pages, url_col, html_col).write.parquet(path)
+    sites = spark.read.parquet(path).select("host", "boilerplate")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"), _host(url_col).alias("host"))
     return rows.join(sites, "host", "left").select("page_id", "url", "html", "boilerplate").mapInArrow(each, "page_id long, url string, text string, n_chars long")
 

@@ -25,6 +25,8 @@ _CLOSES_P = _BLOCKS - {"caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SIDE_TAGS = {"nav", "footer", "aside"}
 _SIDE_FORMS = {"form", "fieldset"}
+#: Elements nested deeper than this are read as neighbours, as browsers do.
+_MAX_OPEN = 512
 #: Their names tell about the page's layout, as in ``<body class="has-sidebar">``.
 _PAGE_TAGS = {"html", "body", "main"}
 #: Words in class, id and role names that mark what is not the article.
@@ -102,6 +104,8 @@ def blocks(html: str) -> list[Block]:
             continue
         if tag in _CLOSES_P and open_tags[-1:] == ["p"] or open_tags[-1:] and open_tags[-1] in _SIBLINGS.get(tag, ()):
             stack.pop()
+        if len(stack) == _MAX_OPEN:
+            stack.pop()
         stack.append(_Element(tag, token[4], open_tags))
     parts.append(html[at:])
     flush()

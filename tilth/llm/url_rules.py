@@ -9,8 +9,8 @@ Intervals of prefixes are nested or apart, so all rules active at the URL are on
 that rule's stack: the rule itself and the rules around it.
 
 The sweep is a Spark window over each host that has rules.  URLs are judged once
-each, however many pages repeat them, and a host's URLs are spread over ``salts``
-sweeps, each with that host's rules, so no host is swept by one task.
+each, however many pages repeat them.  A host with more than ``sweep_urls`` different
+URLs is swept in several parts, each with that host's rules; all others are swept once.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from tilth.sources.tables import read_table
 #: The production rules: verdict and rule.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+#: Different URLs of a host that one sweep takes.
+SWEEP_URLS = 100_000
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,22 +59,22 @@ def rule_stacks(rules: DataFrame) -> DataFrame:
     return around.groupBy("site", F.col("inner").alias("path")).agg(F.array_sort(F.collect_list("active")).alias("stack"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", salts: int | None = None, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", sweep_urls: int = SWEEP_URLS, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row.
 
     ``rule`` is null and the verdict ``otherwise`` where no rule fits, as for a null
     URL or one without ``://``, whose host and path are empty.
     """
-    salts = salts or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     labels = _reversed_labels(F.col("host"))
     levels = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, 1, n), "."))
     stacks = rule_stacks(rules)
     urls = rows.select("host", "path").distinct().select("host", "path", F.explode(levels).alias("site"))
-    urls = urls.join(stacks.select("site").distinct(), "site", "left_semi")
-    spread = urls.select("site", "path", "host", F.pmod(F.xxhash64("host", "path"), F.lit(salts)).cast("int").alias("salt"), F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"))
-    starts = stacks.select("site", "path", F.lit(None).cast("string").alias("host"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"), "stack")
-    sweep = Window.partitionBy("site", "salt").orderBy("path", F.col("host").asc_nulls_first())
+    parts = urls.groupBy("site").agg(F.ceil(F.count("*") / sweep_urls).cast("int").alias("parts"))
+    parts = stacks.select("site").distinct().join(parts, "site")
+    spread = urls.join(parts, "site").select("site", "path", "host", F.pmod(F.xxhash64("host", "path"), "parts").cast("int").alias("part"), F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"))
+    starts = stacks.join(parts, "site").select("site", "path", F.lit(None).cast("string").alias("host"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "stack")
+    sweep = Window.partitionBy("site", "part").orderBy("path", F.col("host").asc_nulls_first())
     met = spread.unionByName(starts).withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where(F.col("host").isNotNull())
     fitting = F.filter("stack", lambda r: F.startswith(F.col("path"), r["start"]))
     best = met.groupBy("host", "path").agg(F.max(F.element_at(F.when(F.size(fitting) > 0, fitting), -1)).alias("best"))
