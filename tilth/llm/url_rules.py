@@ -75,7 +75,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", swe
     spread = urls.join(parts, "site").select("site", "path", "host", F.pmod(F.xxhash64("host", "path"), "parts").cast("int").alias("part"), F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"))
     starts = stacks.join(parts, "site").select("site", "path", F.lit(None).cast("string").alias("host"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "stack")
     sweep = Window.partitionBy("site", "part").orderBy("path", F.col("host").asc_nulls_first())
-    met = spread.unionByName(starts).withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where(F.col("host").isNotNull())
+    # Without its own shuffle the sweep would take the join's, which has all parts of a host in one task.
+    events = spread.unionByName(starts).repartition("site", "part")
+    met = events.withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where(F.col("host").isNotNull())
     fitting = F.filter("stack", lambda r: F.startswith(F.col("path"), r["start"]))
     best = met.groupBy("host", "path").agg(F.max(F.element_at(F.when(F.size(fitting) > 0, fitting), -1)).alias("best"))
     judged = rows.join(best, ["host", "path"], "left")
