@@ -87,6 +87,19 @@ def test_line_through_observed_and_shared_acres(spark):
     assert_rows_equal(cost_share.cost_share_fit(spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], columns)).collect(), [(2, None, None, None)])
 
 
+def test_watersheds_with_constant_amounts_or_acres_have_no_lead(spark):
+    amounts = {"07000001": (5.0, 5.0, 5.0), "07000002": (1.0, 2.0, 3.0), "07000003": (1.0, 2.0, 3.0)}
+    acres = {"07000001": (2.0, 4.0, 9.0), "07000002": (6.0, 6.0, 6.0), "07000003": (2.0, 4.0, 9.0)}
+
+    def yearly(values, column):
+        rows = [(code, 2012 + i, value) for code, series in values.items() for i, value in enumerate(series)]
+        return spark.createDataFrame(rows, f"ID_HUC8 string, Year int, {column} double")
+
+    got = cost_share.cost_share_lead(yearly(acres, "Cover_Crop_HUC8_Observed"), yearly(amounts, "Cover_Crop_HUC8_Cost_Share")).collect()
+    # Sums of squares 2 and 26; sum of products 7.
+    assert_rows_equal(got, [("0700", 0, 1, 3, 7 / 52**0.5), ("All", 0, 1, 3, 7 / 52**0.5)], ordered=False)
+
+
 def test_data_quality_reports(spark, cover, tillage):
     failures = [("cover", "b", 2, "area_acres", "n/a"), ("cover", "b", 2, "pct_of_row_crop_acres", " - "), ("tillage", "t", 5, "pct_of_row_crop_acres", "none")]
     assert_rows_equal(quality.measure_parse_failures(cover, tillage).collect(), failures, ordered=False)

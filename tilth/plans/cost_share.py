@@ -109,10 +109,12 @@ def cost_share_lead(observed: DataFrame, cost: DataFrame, lags: int = 3, years:
     paid = paid.select("ID_HUC8", "paid", F.explode(F.sequence(F.lit(0), F.lit(lags))).alias("Lag_Years"), (F.col("Year") + F.col("Lag_Years")).alias("Year"))
     seen = _in_years(observed, years).withColumnRenamed("Cover_Crop_HUC8_Observed", "seen").where("seen IS NOT NULL")
     pairs = null_safe_join(paid, seen, "inner", on=["ID_HUC8", "Year"])
+    # corr() divides by zero where a side is constant, before such watersheds can be left out.
+    by_paid = F.try_divide(F.covar_pop("paid", "seen"), F.stddev_pop("paid"))
     own = pairs.groupBy("ID_HUC8", "Lag_Years").agg(
         F.count(F.lit(1)).alias("pairs"),
         ((F.min("paid") < F.max("paid")) & (F.min("seen") < F.max("seen"))).alias("varies"),
-        F.corr("paid", "seen").alias("r"),
+        F.try_divide(by_paid, F.stddev_pop("seen")).alias("r"),
     )
     own = own.where(F.col("varies") & (F.col("pairs") >= least_pairs))
     regions = F.explode(F.array(F.substring("ID_HUC8", 1, 4), F.lit("All")))
