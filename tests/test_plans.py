@@ -10,7 +10,7 @@ import pytest
 
 from table_checks import data_dir
 from test_against_sql import JOBS
-from tilth.plans import cost_share, files, watershed
+from tilth.plans import cost_share, files, quality, watershed
 from tilth.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -64,3 +64,11 @@ def test_year_range_reaches_both_scans(spark):
 
 def test_fit_does_not_sort_its_pairs(spark):
     assert "rangepartitioning" not in plan_text(cost_share.cost_share_fit_query(spark, data_dir("sf0.001")))
+
+
+def group_keys(df) -> str:
+    return "\n".join(line for line in plan_text(df).splitlines() if line.startswith("Keys"))
+
+
+def test_no_task_holds_a_group_per_line(spark):
+    assert "line_no" not in group_keys(quality.repeated_export_rows_query(spark, data_dir("sf0.001")))

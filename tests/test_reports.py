@@ -111,3 +111,10 @@ def test_data_quality_reports(spark, cover, tillage):
     ledger = spark.createDataFrame([("Cover Crop - Rye", "070000010101"), ("Cover Crop - Rye", "70000010101"), ("cover crop", None)], "practice_name string, huc12_code string")
     assert_rows_equal(quality.malformed_codes(cover, tillage, ledger).collect(), [("cover", "7000003", 1), ("ledger", "70000010101", 1)])
     assert_rows_equal(cost_share.cost_share_practice_match(ledger).collect(), [("Cover Crop - Rye", True, 2), ("cover crop", False, 1)])
+
+
+def test_copies_are_counted_per_line(spark, tillage):
+    lines = [("a", 15)] * 2 + [("a", 16)] * 3 + [("a", 17), ("a", None), ("a", None), (None, 16), (None, 16), ("b", 16), ("b", 32)]
+    rows = spark.createDataFrame(lines, "export_file string, line_no int")
+    got = quality.repeated_export_rows(rows, tillage.where("line_no < 5")).collect()
+    assert_rows_equal(got, [("cover", "a", 15, 2), ("cover", "a", 16, 3), ("cover", "a", None, 2), ("cover", None, 16, 2)])

@@ -28,6 +28,10 @@ from tilth.sources.tables import (
 
 MEASURE_COLUMNS = ("area_acres", "lod_map_acres", "pct_of_row_crop_acres")
 
+# Lines of a file that are counted together.
+BLOCK_BITS = 4
+BLOCK_LINES = 1 << BLOCK_BITS
+
 
 def clean_measures(rows: DataFrame) -> DataFrame:
     """Each export row's three measures as doubles (unscaled), with its file and line."""
@@ -83,12 +87,29 @@ def district_label_classes(rows: DataFrame) -> DataFrame:
 
 
 def _copies(rows: DataFrame, source: str) -> DataFrame:
-    g = rows.groupBy("export_file", "line_no").agg(F.count(F.lit(1)).alias("Copies")).where(F.col("Copies") > 1)
-    return g.select(
-        F.lit(source).alias("Source"),
-        F.col("export_file").alias("Export_File"),
-        F.col("line_no").alias("Line_No"),
-        "Copies",
+    """Lines with more than one row, counted in blocks of neighbouring lines.
+
+    The lines of a file follow each other, so a group per block takes far less memory
+    than one per line.  Rows are brought together before they are counted, as a task that
+    reads scattered lines would hold a group for nearly every one.  A null line number
+    stays null through the shifts.
+    """
+    place = F.coalesce(F.col("line_no").bitwiseAND(BLOCK_LINES - 1), F.lit(0)).alias("place")
+    lines = rows.select("export_file", F.shiftright("line_no", BLOCK_BITS).alias("block"), place)
+    blocks = lines.repartition("export_file", "block").groupBy("export_file", "block").agg(
+        *(F.count_if(F.col("place") == i).alias(f"n{i}") for i in range(BLOCK_LINES))
+    )
+    counts = F.array(*(f"n{i}" for i in range(BLOCK_LINES)))
+    return (
+        blocks.where(F.greatest(*(f"n{i}" for i in range(BLOCK_LINES))) > 1)
+        .select("export_file", "block", F.posexplode(counts).alias("place", "Copies"))
+        .where(F.col("Copies") > 1)
+        .select(
+            F.lit(source).alias("Source"),
+            F.col("export_file").alias("Export_File"),
+            F.shiftleft("block", BLOCK_BITS).bitwiseOR(F.col("place")).alias("Line_No"),
+            "Copies",
+        )
     )
 
 
