@@ -10,7 +10,7 @@ import pytest
 
 from table_checks import data_dir
 from test_against_sql import JOBS
-from tilth.plans import cost_share, files, quality, watershed
+from tilth.plans import cost_share, files, practices, quality, watershed
 from tilth.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -72,3 +72,11 @@ def group_keys(df) -> str:
 
 def test_no_task_holds_a_group_per_line(spark):
     assert "line_no" not in group_keys(quality.repeated_export_rows_query(spark, data_dir("sf0.001")))
+
+
+def test_no_task_holds_a_group_per_panel_cell(spark):
+    cover, tillage, arrivals = (read_table(spark, data_dir("sf0.001"), name) for name in ("cover_export_rows", "tillage_export_rows", "export_arrivals"))
+    late = practices.late_export_files(cover, tillage, arrivals)
+    for cells in (practices.watershed_panel_history(cover, tillage, arrivals), practices.late_file_restatements(cover, tillage, late)):
+        keys = group_keys(cells)
+        assert "file_name" in keys and "Measure" not in keys

@@ -62,6 +62,15 @@ def test_restated_cells_are_those_that_late_files_feed(spark):
     }
 
 
+def test_files_that_land_together_make_one_version(spark):
+    cover = [(name, 2, _day(1), "1", "Corn", "Cover Crop", 2012, area, None, None) for name, area in (("c1", "1"), ("c2", "2"), ("c3", "4"), ("c4", "8"), ("c4", "16"), ("c5", None), ("c6", "32"))]
+    tables = spark.createDataFrame(cover, ROWS.format("winter_cover")), spark.createDataFrame([], ROWS.format("tillage_method"))
+    landings = [(n, name, _day(day)) for n, (name, day) in enumerate((("c2", 10), ("c3", 10), ("c2", 12), ("c4", 11), ("c5", 13)))]
+    arrivals = spark.createDataFrame(landings, "arrival_id long, file_name string, landed_at timestamp_ntz")
+    got = {tuple(r)[4:] for r in practices.watershed_panel_history(*tables, arrivals).collect()}
+    assert got == {(None, _day(10), 33.0), (_day(10), _day(11), 39.0), (_day(11), _day(13), 63.0), (_day(13), None, None)}
+
+
 def test_state_and_ledger_files(spark):
     files = {
         "state/S1_CoverCrop_District.csv": ["Note,Area Acres,Year,Winter Cover,Crd Name,LOD Map Acres,Pct of Crop Acres", "x,0.1M,2012,Cover Crop,North,1M,10%", "x,0.3M,2012, Cover Crop,South,1M,20%"],

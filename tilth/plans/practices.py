@@ -14,7 +14,7 @@ from tilth.plans.watershed import cover_crop_rows, tillage_rows
 from tilth.session import output_dir
 from tilth.sources.sinks import publish_table
 from tilth.sources.tables import COVER_EXPORT_ROWS, EXPORT_ARRIVALS, TILLAGE_EXPORT_ROWS, read_table
-from tilth.streaming.partials import merge_aggs, partial_aggs, strict_sum_of
+from tilth.streaming.partials import strict_sum_of
 
 COMBINED_TABLE = "combined_practice_rows"
 HISTORY_TABLE = "watershed_panel_history"
@@ -111,48 +111,51 @@ def late_export_files(cover: DataFrame, tillage: DataFrame, arrivals: DataFrame)
     return late.select("Practice", "File_Name", "Exported_At", "Landed_At", days, "Rows", "Watersheds")
 
 
-def panel_cells(cover: DataFrame, tillage: DataFrame) -> DataFrame:
-    """Partial sums of area per export file and cell of the watershed panel that its rows feed."""
+def panel_rows(cover: DataFrame, tillage: DataFrame) -> DataFrame:
+    """Export rows with the cell of the watershed panel that they feed, their file and area."""
     kinds = (
         ("cover", cover_crop_rows(cover, keep=["export_file"]), F.lit("Acres_Cover_Crop")),
         ("tillage", tillage_rows(tillage, keep=["export_file"]), class_column_name(tillage_class("label"))),
     )
     cell = [F.col("huc8").alias("ID_HUC8"), F.col("year").alias("Year"), F.col("crop").alias("Crop")]
-    parts = [
-        rows.groupBy(F.lit(name).alias("Practice"), F.col("export_file").alias("File_Name"), *cell, measure.alias("Measure")).agg(*partial_aggs(["area"]))
-        for name, rows, measure in kinds
-    ]
+    parts = [rows.select(F.lit(name).alias("Practice"), F.col("export_file").alias("File_Name"), *cell, measure.alias("Measure"), "area") for name, rows, measure in kinds]
     return parts[0].union(parts[1])
 
 
 def late_file_restatements(cover: DataFrame, tillage: DataFrame, late: DataFrame) -> DataFrame:
     """Acres of the watershed panel that late files feed, without and with those files.
 
-    ``late`` is the output of :func:`late_export_files`.  Rows collapse to partials
-    per file and panel cell before they meet the late files, and each value is put
-    together from those partials, so the rows are read once.
+    ``late`` is the output of :func:`late_export_files`.  One sort per cell puts the rows
+    of late files first; a cell whose first row is not late is left out.
     """
-    marked = panel_cells(cover, tillage).join(late.select("Practice", "File_Name", F.lit(True).alias("late")), ["Practice", "File_Name"], "left")
-    by_time = marked.groupBy(*CELL_KEYS, F.coalesce("late", F.lit(False)).alias("late")).agg(*merge_aggs(["area"]))
-    before = F.max(F.when(~F.col("late"), strict_sum_of("area"))).alias("Acres_Before")
-    whole = by_time.groupBy(*CELL_KEYS).agg(before, F.max("late").alias("late"), *merge_aggs(["area"]))
-    return whole.where("late").select(*CELL_KEYS, "Acres_Before", strict_sum_of("area").alias("Acres_After"))
+    rows = panel_rows(cover, tillage).join(late.select("Practice", "File_Name", F.lit(True).alias("late")), ["Practice", "File_Name"], "left")
+    late_first = Window.partitionBy(*CELL_KEYS).orderBy(F.asc_nulls_last("late"))
+    whole = late_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def acres(name: str, counted: Column) -> Column:
+        area = F.when(counted, F.col("area"))
+        return F.when(F.count(area).over(whole) == F.count_if(counted).over(whole), F.sum(area).over(whole)).alias(name)
+
+    restated = rows.select(*CELL_KEYS, "late", F.row_number().over(late_first).alias("place"), acres("Acres_Before", F.col("late").isNull()), acres("Acres_After", F.lit(True)))
+    return restated.where(F.col("late") & (F.col("place") == 1)).select(*CELL_KEYS, "Acres_Before", "Acres_After")
 
 
 def watershed_panel_history(cover: DataFrame, tillage: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Every value that a cell of the watershed panel has had, with the time it was current.
 
     A file counts from its first landing on, or from the start if none is on record.
-    Files that land together make one version.  A version's value adds up the partials
-    of all landings so far, so the ordered step holds one row per cell and landing time.
+    Files that land together make one version.  Hardly any rows of a cell land together,
+    so they are not summed first: one sort per cell adds up all rows so far, and the last
+    row of each landing time has that version's value.
     """
     landed = arrivals.groupBy(F.col("file_name").alias("File_Name")).agg(F.min("landed_at").alias("Valid_From"))
-    steps = panel_cells(cover, tillage).join(landed, "File_Name", "left").groupBy(*CELL_KEYS, "Valid_From").agg(*merge_aggs(["area"]))
+    rows = panel_rows(cover, tillage).join(landed, "File_Name", "left")
     in_time = Window.partitionBy(*CELL_KEYS).orderBy(F.asc_nulls_first("Valid_From"))
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(name).over(so_far) for name in ("n", "area_n", "area_s")}
-    known = steps.select(*CELL_KEYS, "Valid_From", F.lead("Valid_From").over(in_time).alias("Valid_To"), *(total.alias(name) for name, total in totals.items()))
-    return known.select(*CELL_KEYS, "Valid_From", "Valid_To", strict_sum_of("area").alias("Acres"))
+    totals = {"n": F.count(F.lit(1)), "area_n": F.count("area"), "area_s": F.sum("area")}
+    known = rows.select(*CELL_KEYS, "Valid_From", F.lead("Valid_From").over(in_time).alias("Valid_To"), F.lead(F.lit(True)).over(in_time).alias("followed"), *(total.over(so_far).alias(name) for name, total in totals.items()))
+    last = F.col("followed").isNull() | ~F.col("Valid_To").eqNullSafe(F.col("Valid_From"))
+    return known.where(last).select(*CELL_KEYS, "Valid_From", "Valid_To", strict_sum_of("area").alias("Acres"))
 
 
 def panel_as_of(history: DataFrame, moment: datetime | None = None) -> DataFrame:
